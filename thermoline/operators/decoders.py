@@ -113,7 +113,8 @@ def decode(df: DataFrame, fmt: str | Column, text: str = "payload") -> DataFrame
     ``fmt`` is one format name for all rows, or a column holding each row's
     format. Adds ``sensor_id`` (BIGINT within the 32-bit range), ``temp``
     (FLOAT), ``event_topic`` and ``event_ms`` (envelopes only), and
-    ``reason``, null when the row decodes.
+    ``reason``, null when the row decodes. The decoded columns are null on
+    rows that fail.
     """
     if isinstance(fmt, str) and fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}; expected one of {FORMATS}")
@@ -162,7 +163,9 @@ def decode(df: DataFrame, fmt: str | Column, text: str = "payload") -> DataFrame
             F.lit(BAD_NUMBER),
         )
     )
-    return staged.withColumn("reason", reason).drop("__parts", "__fields")
+    staged = staged.withColumn("reason", reason).drop("__parts", "__fields")
+    ok = F.col("reason").isNull()
+    return staged.withColumns({name: F.when(ok, F.col(name)) for name in DECODED_COLUMNS})
 
 
 def decoded(df: DataFrame, fmt: str | Column, text: str = "payload") -> DataFrame:

@@ -34,10 +34,13 @@ def dedupe_redeliveries(messages: DataFrame) -> DataFrame:
 
 # Reference statement over the table ``messages``.
 DEDUPE_REDELIVERIES_SQL = """
-SELECT message_id,
-       arg_min(topic, arrival_ts) AS topic,
-       arg_min(payload, arrival_ts) AS payload,
-       min(arrival_ts) AS first_arrival_ts,
-       count(DISTINCT arrival_ts) AS deliveries
-FROM messages GROUP BY message_id
+SELECT message_id, first.topic AS topic, first.payload AS payload,
+       first_arrival_ts, deliveries
+FROM (
+  SELECT message_id,
+         arg_min({'topic': topic, 'payload': payload}, arrival_ts) AS first,
+         min(arrival_ts) AS first_arrival_ts,
+         count(DISTINCT arrival_ts) AS deliveries
+  FROM messages GROUP BY message_id
+)
 """
