@@ -48,8 +48,12 @@ def stream_files(
 def stream_table(
     spark: SparkSession, folder: str, name: str, schema: StructType, **options
 ) -> DataFrame:
-    """Stream table ``name`` of a table folder (files named ``<name>.parquet``)."""
-    return stream_files(spark, folder, schema, file_name=f"{name}.parquet", **options)
+    """Stream table ``name`` of a table folder.
+
+    The table's files are ``<name>.parquet`` or, as new files land beside
+    it, ``<name>-<anything>.parquet``.
+    """
+    return stream_files(spark, folder, schema, file_name=f"{name}{{,-*}}.parquet", **options)
 
 
 def source_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
