@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoline.functions.documents import DOCUMENT_TYPE, dedupe_keys_last_wins, json_object, object_text
+from thermoline.functions.stages import evaluate_once
 
 ARCHIVE_COLUMNS = ("message_id", "topic", "arrival_ts", "doc")
 
 
 def archive_documents(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Archive rows ``message_id, topic, arrival_ts, doc`` for JSON objects."""
-    doc = object_text(dedupe_keys_last_wins(json_object(F.col(payload))))
+    parsed = evaluate_once(messages, {"__doc": json_object(F.col(payload))})
     return (
-        messages.withColumn("doc", doc)
-        .where(F.col("doc").isNotNull())
+        parsed.where(F.col("__doc").isNotNull())
+        .withColumn("doc", object_text(dedupe_keys_last_wins(F.col("__doc"))))
         .select(*ARCHIVE_COLUMNS)
     )
 

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from thermoline.functions.documents import JSON_READ_OPTIONS
 from thermoline.functions.numbers import parse_float32, parse_int32, parse_int64
+from thermoline.functions.stages import evaluate_once
 
 SPACE = "space"
 CSV = "csv"
@@ -133,16 +134,19 @@ def decode(df: DataFrame, fmt: str | Column, text: str = "payload") -> DataFrame
     ).otherwise(F.get(parts, 1))
     time_text = F.when(envelope, F.replace(F.get(parts, 0), F.lit(ENVELOPE_TIME_MARKER), F.lit("")))
 
-    staged = df.withColumn("__parts", _split_parts(body, fmt)).withColumn(
-        "__fields", F.from_json(json_text, _FIELDS_SCHEMA, _FIELD_OPTIONS)
-    )
-    staged = staged.withColumns(
+    # Each stage is computed once per row (see functions.stages): otherwise
+    # the split and the JSON parse would be repeated in every expression
+    # that reads them.
+    staged = evaluate_once(df, {"__parts": _split_parts(body, fmt)})
+    staged = evaluate_once(staged, {"__fields": F.from_json(json_text, _FIELDS_SCHEMA, _FIELD_OPTIONS)})
+    staged = evaluate_once(
+        staged,
         {
             "sensor_id": parse_int32(id_text),
             "temp": parse_float32(temp_text),
             "event_topic": F.when(envelope, fields["topic"]),
             "event_ms": parse_int64(time_text),
-        }
+        },
     )
     reason = (
         F.when(delimited & (F.size(parts) < 2), F.lit(MISSING_DELIMITER))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoline.functions.documents import dedupe_keys_last_wins, json_object, object_text, with_fields
+from thermoline.functions.stages import evaluate_once
 from thermoline.functions.keys import BUCKET_WIDTH_MS, bucket_end, bucket_start, group_key, record_key
 
 # Field names set in the enriched document.
@@ -54,16 +55,16 @@ def enrich_json(envelopes: DataFrame, payload: str = "payload") -> DataFrame:
     Expects ``record_key``, ``group_key`` and ``bucket_ms``. A repeated body
     key appears once with its last value.
     """
-    body = dedupe_keys_last_wins(json_object(envelope_body(payload)))
+    parsed = evaluate_once(envelopes, {"__body": json_object(envelope_body(payload))})
     doc = with_fields(
-        body,
+        dedupe_keys_last_wins(F.col("__body")),
         {
             DOC_RECORD_KEY: F.col("record_key"),
             DOC_GROUP_KEY: F.col("group_key"),
             DOC_BUCKET: F.col("bucket_ms"),
         },
     )
-    return envelopes.withColumn("doc", object_text(doc))
+    return parsed.withColumn("doc", object_text(doc)).drop("__body")
 
 
 def enrich_envelopes(envelopes: DataFrame, width_ms: int = BUCKET_WIDTH_MS) -> DataFrame:
