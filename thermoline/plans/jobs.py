@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -359,16 +360,24 @@ def stamped_with_seq(samples: DataFrame) -> DataFrame:
 
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed insert of the stamped JSON readings as a new table version."""
-    new = stamped_with_seq(json_samples(spark, folder))
-    merged = keyed.insert_if_absent(_readings(spark, folder), new, seq="seq")
-    return _write(spark, merged, "readings-inserted", READINGS)
+    # The new rows are read once for their time span and again for the
+    # merge; keeping them spares a second decode of the messages.
+    new = stamped_with_seq(json_samples(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        merged = keyed.insert_if_absent(_readings(spark, folder), new, seq="seq")
+        return _write(spark, merged, "readings-inserted", READINGS)
+    finally:
+        new.unpersist()
 
 
 def upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed upsert of the stamped JSON readings as a new table version."""
-    new = stamped_with_seq(json_samples(spark, folder))
-    merged = keyed.upsert(_readings(spark, folder), new, seq="seq")
-    return _write(spark, merged, "readings-upserted", READINGS)
+    new = stamped_with_seq(json_samples(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        merged = keyed.upsert(_readings(spark, folder), new, seq="seq")
+        return _write(spark, merged, "readings-upserted", READINGS)
+    finally:
+        new.unpersist()
 
 
 def load_sensors(spark: SparkSession, folder: str) -> DataFrame:
