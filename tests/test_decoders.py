@@ -201,3 +201,43 @@ def test_decode_plan_stays_in_the_jvm(spark, data_root):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(topic), In(topic" in plan or "In(topic" in plan
     assert F is not None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_rate_matches_reference(spark, data_root, scale):
+    folder = folder_of(data_root, scale)
+    messages = pd.read_parquet(f"{folder}/messages.parquet")
+    lines = pd.read_parquet(f"{folder}/socket_lines.parquet")
+    want = Counter()
+    for m in messages.itertuples():
+        fmt = TOPIC_FORMATS.get(m.topic)
+        if fmt:
+            hour = m.arrival_ts.floor("h").tz_localize(None)
+            payload = None if pd.isna(m.payload) else m.payload
+            want[(m.topic, hour, "rows")] += 1
+            want[(m.topic, hour, "rejected")] += ref.decode(fmt, payload)[0] is not None
+    for line in lines.itertuples():
+        hour = line.received_ts.floor("h").tz_localize(None)
+        want[("socket", hour, "rows")] += 1
+        want[("socket", hour, "rejected")] += ref.decode("space", line.line)[0] is not None
+    got = Counter()
+    for r in jobs.quarantine_rate_by_source(spark, folder).collect():
+        got[(r.source, pd.Timestamp(r.hour), "rows")] += r.rows
+        got[(r.source, pd.Timestamp(r.hour), "rejected")] += r.rejected
+        assert r.rejected_share == r.rejected / r.rows
+    assert +got == +want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_envelope_lateness_matches_reference(spark, data_root, scale):
+    folder = folder_of(data_root, scale)
+    messages = pd.read_parquet(f"{folder}/messages.parquet")
+    want = {}
+    for m in messages[messages.topic == "edge/envelope"].itertuples():
+        reason, sid, _, _, event_ms = ref.decode("envelope", None if pd.isna(m.payload) else m.payload)
+        if reason is None:
+            delay = int(m.arrival_ts.value // 1_000_000) - event_ms
+            n, late, top = want.get(sid, (0, 0, None))
+            want[sid] = (n + 1, late + (delay > 30_000), delay if top is None else max(top, delay))
+    got = {r.sensor_id: (r.n, r.late, r.max_delay_ms) for r in jobs.envelope_lateness(spark, folder).collect()}
+    assert got == want

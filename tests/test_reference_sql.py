@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck, duck_rows, folder_of, spark_rows
-from thermoline.operators import keyed, messages, reports, retention
+from thermoline.operators import keyed, messages, quality, reports, retention
 from thermoline.plans import jobs
 
 CASES = [
@@ -37,6 +37,8 @@ CASES = [
     ("load_sensors", jobs.load_sensors, keyed.LOAD_SENSORS_SQL, None),
     ("upsert_sensors", jobs.upsert_sensors, keyed.UPSERT_SENSORS_SQL, None),
     ("dedupe_redeliveries", jobs.dedupe_redeliveries, messages.DEDUPE_REDELIVERIES_SQL, None),
+    ("sensor_band_summary", jobs.sensor_band_summary, quality.SENSOR_BAND_SUMMARY_SQL, "sensor_id"),
+    ("unregistered_sensors", jobs.unregistered_sensors, quality.UNREGISTERED_SENSORS_SQL, None),
 ]
 
 

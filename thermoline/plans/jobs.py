@@ -13,15 +13,26 @@ Reports over live readings take the instant of the latest stored reading as
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from thermoline.operators import archive, decoders, enrich, feeds, keyed, messages, reports, retention
+from thermoline.operators import (
+    archive,
+    decoders,
+    enrich,
+    feeds,
+    keyed,
+    messages,
+    quality,
+    reports,
+    retention,
+)
 from thermoline.operators.stamp import stamp_readings as _stamp
 from thermoline.plans.sql import BAND_REPORT, SENSOR_BAND_SUMMARY, run_sql, statement
 from thermoline.schemas import ARCHIVE, QUARANTINE, READINGS, SENSORS
@@ -33,9 +44,18 @@ CSV_TOPIC = "legacy/csv"
 ENVELOPE_TOPIC = "edge/envelope"
 
 
+log = logging.getLogger(__name__)
+
+
 def _write(spark: SparkSession, df: DataFrame, job: str, schema: StructType) -> DataFrame:
+    """Write ``df`` as a new table version; log its row count; read it back.
+
+    The count is observed during the write itself, not by a second scan.
+    """
     path = run_folder(spark, job)
-    df.write.parquet(path)
+    written = Observation(job)
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    log.info("%s: wrote %d rows to %s", job, written.get["rows"], path)
     return read_path(spark, path, schema)
 
 
@@ -405,3 +425,28 @@ def sink_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Append every JSON object of the plant topics to an archive table."""
     docs = archive.archive_documents(_topic(spark, folder, *PLANT_TOPICS))
     return _write(spark, docs, "archive", ARCHIVE)
+
+
+# ---------------------------------------------------------------------------
+# Data quality
+# ---------------------------------------------------------------------------
+
+
+def sensor_band_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """In-band count and highest temperature per sensor, with its name."""
+    return quality.sensor_band_summary(_readings(spark, folder), read_table(spark, folder, "sensors"))
+
+
+def unregistered_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors that send readings without a row in the sensor table."""
+    return quality.unregistered_sensors(_readings(spark, folder), read_table(spark, folder, "sensors"))
+
+
+def quarantine_rate_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, rejects and rejected share per source and arrival hour."""
+    return quality.quarantine_rate_by_source(feeds.decode_feed(_feeds(spark, folder)))
+
+
+def envelope_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How far envelopes arrive behind their event time, per sensor."""
+    return quality.envelope_lateness(envelopes(spark, folder))
