@@ -79,7 +79,9 @@ def insert_if_absent(existing: DataFrame, new: DataFrame, seq: str = "seq") -> D
     if span is None:
         return existing
     winners = _pick(new, seq, newest=False)
-    taken = _with_key(existing.where(_in_span(span))).select(*KEY)
+    # Distinct keys combine map-side, so a key with many existing rows sends
+    # one row per task to the join.
+    taken = _with_key(existing.where(_in_span(span))).select(*KEY).distinct()
     fresh = winners.join(taken, list(KEY), "left_anti").select(*READING_COLUMNS)
     return existing.unionByName(fresh)
 

@@ -79,11 +79,17 @@ def stats_by_sensor(readings: DataFrame) -> DataFrame:
 def order_by_sensor(readings: DataFrame) -> DataFrame:
     """All readings in ascending sensor order.
 
-    ``ts`` and ``uuid`` follow as tie-breakers: the order inside one sensor
-    is free, and the extra keys let the range partitioner split a hot
-    sensor's rows over many tasks instead of one.
+    The order inside one sensor is free, so ``ts``, ``uuid`` and finally a
+    per-row id follow as tie-breakers: they let the range partitioner split
+    a hot sensor's rows, and even many exact copies of one row, over many
+    tasks instead of one.
     """
-    return readings.select(*READING_COLUMNS).orderBy("sensor_id", "ts", "uuid")
+    return (
+        readings.select(*READING_COLUMNS)
+        .withColumn("__row", F.monotonically_increasing_id())
+        .orderBy("sensor_id", "ts", "uuid", "__row")
+        .drop("__row")
+    )
 
 
 def preview(report: DataFrame, key: str = "sensor_id", rows: int = PREVIEW_ROWS) -> DataFrame:
