@@ -38,7 +38,8 @@ from thermoline.sources.streams import PLANT_TOPICS, source_lines as _source_lin
 from thermoline.sources.streams import source_topic as _source_topic
 from thermoline.sources.streams import stream_readings, stream_table
 from thermoline.sources.tables import read_table
-from thermoline.streaming import aggregates, ingest
+from thermoline.operators.retention import latest_instant
+from thermoline.streaming import aggregates, ingest, monitor
 from thermoline.streaming.ingest import Landing
 from thermoline.streaming.sinks import read_landed, read_latest
 
@@ -81,9 +82,28 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return _run_topic_ingest(spark, folder, "stream-ingest", "plant-json")
 
 
+def _poll_once(open_readings, sink: str, reports) -> None:
+    """One tick of the live-table poll, as of the table's latest reading (the
+    continuous form is ``monitor.start_monitor``)."""
+    latest = latest_instant(open_readings())
+    if latest is not None:
+        monitor.run_tick(open_readings, reports, sink, 0, latest)
+
+
 def topic_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The plant-topic JSON ingest with quarantine; the readings it landed."""
-    return _run_topic_ingest(spark, folder, "topic-json-ingest", "topic-json")
+    """The plant-topic JSON ingest with quarantine; the readings it landed.
+
+    After landing, one poll tick reports the row count, all rows and the
+    maximum per sensor of the live readings under ``<landing>/polls``.
+    """
+    landing = _landing(spark, "topic-json-ingest")
+    _await(start_topic_ingest(spark, folder, landing, "topic-json"))
+    _poll_once(
+        lambda: read_landed(spark, landing.readings, READINGS),
+        f"{landing.readings}-polls",
+        monitor.POLL_REPORTS,
+    )
+    return read_landed(spark, landing.readings, READINGS)
 
 
 def sink_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,10 +130,19 @@ def all_feeds_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The durable archive consumer of the plant topics; the archive."""
+    """The durable archive consumer of the plant topics; the archive.
+
+    After archiving, one poll tick reports the live row count of the
+    folder's readings table under ``<landing>/archive-polls``.
+    """
     landing = _landing(spark, "archive-ingest")
     messages = _source_topic(spark, folder, PLANT_TOPICS)
     _await(ingest.start_archive_ingest(messages, landing, "archiver", once=True))
+    _poll_once(
+        lambda: read_table(spark, folder, "readings"),
+        f"{landing.archive}-polls",
+        {"count": monitor.POLL_REPORTS["count"]},
+    )
     return read_landed(spark, landing.archive, ARCHIVE)
 
 
