@@ -9,7 +9,6 @@ from collections import Counter
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests import reference_decoder as ref
 from tests.conftest import folder_of
@@ -125,11 +124,6 @@ def _expected_feed(folder):
     return rows
 
 
-def _key(source, source_id, sensor_id, temp):
-    t = "nan" if temp is not None and math.isnan(temp) else temp
-    return (source, source_id, sensor_id, t)
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_all_feeds_match_reference(spark, data_root, scale):
     folder = folder_of(data_root, scale)
@@ -191,8 +185,9 @@ def test_strict_mode_writes_nothing_on_failure(spark, tmp_path):
     target = str(tmp_path / "out")
     with pytest.raises(PySparkException):
         decoders.decoded_strict(df, decoders.JSON).write.parquet(target)
-    assert not (tmp_path / "out" / "_SUCCESS").exists()
-    assert not list((tmp_path / "out").glob("*.parquet")) if (tmp_path / "out").exists() else True
+    out = tmp_path / "out"
+    assert not (out / "_SUCCESS").exists()
+    assert not out.exists() or not list(out.glob("*.parquet"))
 
 
 def test_decode_plan_stays_in_the_jvm(spark, data_root):
@@ -200,7 +195,6 @@ def test_decode_plan_stays_in_the_jvm(spark, data_root):
     plan = jobs.decode_json(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(topic), In(topic" in plan or "In(topic" in plan
-    assert F is not None
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

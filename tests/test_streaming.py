@@ -4,7 +4,6 @@ failure mid-write adds nothing twice."""
 
 from __future__ import annotations
 
-import json
 import math
 import os
 from collections import Counter
@@ -15,9 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import folder_of
-from thermoline.operators import archive, feeds
+from thermoline.operators import feeds
 from thermoline.operators.decoders import JSON
-from thermoline.operators.stamp import stamp_readings
 from thermoline.plans import jobs
 from thermoline.plans import streams as stream_jobs
 from thermoline.schemas import MESSAGES, READINGS
@@ -214,4 +212,3 @@ def test_monitor_keeps_reporting_while_idle(spark, small, tmp_path):
     finally:
         query.stop()
     assert len(list((tmp_path / "reports" / "band_count_by_sensor").glob("batch_id=*"))) >= 2
-    assert json is not None and archive is not None and stamp_readings is not None
