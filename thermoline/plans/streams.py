@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from thermoline.operators import keyed
 from thermoline.operators.decoders import JSON, TOPIC_FORMATS
 from thermoline.operators.feeds import all_feeds, lines_feed, messages_feed
+from thermoline.operators.retention import latest_instant
 from thermoline.schemas import (
     ARCHIVE,
     BAND_COUNTS,
@@ -38,7 +39,6 @@ from thermoline.sources.streams import PLANT_TOPICS, source_lines as _source_lin
 from thermoline.sources.streams import source_topic as _source_topic
 from thermoline.sources.streams import stream_readings, stream_table
 from thermoline.sources.tables import read_table
-from thermoline.operators.retention import latest_instant
 from thermoline.streaming import aggregates, ingest, monitor
 from thermoline.streaming.ingest import Landing
 from thermoline.streaming.sinks import read_landed, read_latest
@@ -47,6 +47,7 @@ ENVELOPE_TOPIC = "edge/envelope"
 FAN_OUT_TOPIC = "plant2/temp"
 JSON_TOPICS = {topic: JSON for topic in PLANT_TOPICS}
 
+
 def _await(query: StreamingQuery) -> None:
     query.awaitTermination()
     failure = query.exception()
@@ -94,7 +95,7 @@ def topic_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The plant-topic JSON ingest with quarantine; the readings it landed.
 
     After landing, one poll tick reports the row count, all rows and the
-    maximum per sensor of the live readings under ``<landing>/polls``.
+    maximum per sensor of the live readings under ``<landing>/readings-polls``.
     """
     landing = _landing(spark, "topic-json-ingest")
     _await(start_topic_ingest(spark, folder, landing, "topic-json"))
@@ -239,9 +240,7 @@ def stream_band_count_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_stats_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
     """Running extremes and count per sensor, final state."""
-    return _running(
-        spark, folder, "stream-stats", aggregates.stats, SENSOR_STATS
-    )
+    return _running(spark, folder, "stream-stats", aggregates.stats, SENSOR_STATS)
 
 
 def stream_max_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
