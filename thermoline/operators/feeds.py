@@ -81,8 +81,12 @@ def merge_feeds(
     Duplicates within and across feeds are kept. Columns: ``source,
     source_id, sensor_id, temp, ts``.
     """
-    out = decode_feed(all_feeds(messages, lines, topic_formats))
-    return out.where(F.col("reason").isNull()).select(
+    return decoded_readings(decode_feed(all_feeds(messages, lines, topic_formats)))
+
+
+def decoded_readings(decoded_feed: DataFrame) -> DataFrame:
+    """The rows of a decoded feed that decode: ``source, source_id, sensor_id, temp, ts``."""
+    return decoded_feed.where(F.col("reason").isNull()).select(
         "source", "source_id", "sensor_id", "temp", "ts"
     )
 

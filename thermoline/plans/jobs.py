@@ -38,7 +38,7 @@ from thermoline.plans.sql import BAND_REPORT, SENSOR_BAND_SUMMARY, run_sql, stat
 from thermoline.schemas import ARCHIVE, QUARANTINE, READINGS, SENSORS
 from thermoline.session import run_folder
 from thermoline.sources.streams import PLANT_TOPICS
-from thermoline.sources.tables import read_path, read_table
+from thermoline.sources.tables import read_path, read_table, spread_for_parsing
 
 CSV_TOPIC = "legacy/csv"
 ENVELOPE_TOPIC = "edge/envelope"
@@ -60,7 +60,15 @@ def _write(spark: SparkSession, df: DataFrame, job: str, schema: StructType) ->
 
 
 def _topic(spark: SparkSession, folder: str, *topics: str) -> DataFrame:
-    return read_table(spark, folder, "messages").where(F.col("topic").isin(*topics))
+    """Messages of the given topics, spread over the cores for decoding."""
+    return spread_for_parsing(
+        read_table(spark, folder, "messages").where(F.col("topic").isin(*topics))
+    )
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The line feed, spread over the cores for decoding."""
+    return spread_for_parsing(read_table(spark, folder, "socket_lines"))
 
 
 # ---------------------------------------------------------------------------
@@ -70,7 +78,7 @@ def _topic(spark: SparkSession, folder: str, *topics: str) -> DataFrame:
 
 def decode_space(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded lines of the line feed: ``line_id, sensor_id, temp``."""
-    lines = read_table(spark, folder, "socket_lines")
+    lines = _lines(spark, folder)
     return decoders.decoded(lines, decoders.SPACE, text="line").select("line_id", "sensor_id", "temp")
 
 
@@ -118,8 +126,8 @@ def stamp_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _feeds(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.all_feeds(
-        read_table(spark, folder, "messages"), read_table(spark, folder, "socket_lines")
+    return spread_for_parsing(
+        feeds.all_feeds(read_table(spark, folder, "messages"), read_table(spark, folder, "socket_lines"))
     )
 
 
@@ -136,9 +144,7 @@ def reject_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed decoded by its own format, combined, duplicates kept."""
-    return feeds.merge_feeds(
-        read_table(spark, folder, "messages"), read_table(spark, folder, "socket_lines")
-    )
+    return feeds.decoded_readings(feeds.decode_feed(_feeds(spark, folder)))
 
 
 def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:

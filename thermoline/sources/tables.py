@@ -43,3 +43,17 @@ def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     ``_temporary`` folders and are skipped.
     """
     return read_path(spark, path, schema)
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (decoding, JSON parsing) a task per core.
+
+    A scan has one task per file split, and a Parquet row group cannot be
+    split. When a batch arrives in fewer splits than the cluster has cores,
+    the rows are spread round-robin first; otherwise (the usual case for
+    large tables) the frame is returned unchanged and no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -31,6 +31,7 @@ from thermoline.operators.decoders import ENVELOPE, JSON, decode
 from thermoline.operators.enrich import enrich_envelopes
 from thermoline.operators.feeds import decode_feed, quarantine_rows
 from thermoline.operators.stamp import stamp_readings
+from thermoline.sources.tables import spread_for_parsing
 from thermoline.streaming.sinks import write_batch
 
 log = logging.getLogger(__name__)
@@ -135,7 +136,7 @@ def start_feed_ingest(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded_batch = decode_feed(batch).persist()
+        decoded_batch = decode_feed(spread_for_parsing(batch)).persist()
         try:
             n = land_readings(decoded_batch, landing, batch_id, consumer, identity)
             _record_count(batch, landing, batch_id, consumer, n)
@@ -155,7 +156,7 @@ def start_archive_ingest(
     """Archive every JSON object of a message stream and count decodable readings."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread_for_parsing(batch).persist()
         try:
             write_batch(archive_documents(batch), landing.archive, batch_id, consumer)
             n = decode(batch, JSON).where(F.col("reason").isNull()).count()
@@ -179,7 +180,7 @@ def start_fan_out(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread_for_parsing(batch).persist()
         try:
             feed = batch.select(
                 F.col("topic").alias("source"),
@@ -216,7 +217,7 @@ def start_envelope_ingest(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded_batch = decode(batch, ENVELOPE).persist()
+        decoded_batch = decode(spread_for_parsing(batch), ENVELOPE).persist()
         try:
             good = decoded_batch.where(F.col("reason").isNull()).drop("reason")
             events = enrich_envelopes(good).select(
