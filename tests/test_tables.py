@@ -216,3 +216,25 @@ def test_band_bounds_are_32_bit(spark):
 
     kept = sorted(r.uuid for r in reports.filter_band(df).collect())
     assert kept == ["2", "3"]
+
+
+def test_hour_layout_prunes_live_reads(spark, data_root, tmp_path):
+    from thermoline.sources.tables import read_readings, write_readings_version
+
+    folder = folder_of(data_root, "odd")
+    plain = read_table(spark, folder, "readings")
+    # Spread the readings over three hours so pruning has something to skip.
+    shifted = plain.withColumn(
+        "ts", F.col("ts") + F.make_dt_interval(hours=F.pmod(F.col("sensor_id"), F.lit(3)))
+    )
+    path = str(tmp_path / "version")
+    write_readings_version(shifted, path)
+    laid_out = read_readings(spark, path)
+    assert _rows(laid_out) == _rows(shifted)
+    as_of = laid_out.agg(F.max("ts")).first()[0].replace(tzinfo=timezone.utc)
+    live = retention.live_readings(laid_out, as_of)
+    plan = live._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(hour" in plan
+    assert _rows(live) == _rows(retention.live_readings(shifted, as_of))
+    files = sorted(p.name for p in (tmp_path / "version").iterdir() if p.name.startswith("hour="))
+    assert len(files) >= 3

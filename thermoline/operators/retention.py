@@ -20,12 +20,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoline.functions.identity import floor_div
 from thermoline.operators.reports import in_band
 from thermoline.schemas import READING_COLUMNS
+from thermoline.sources.tables import HOUR, write_readings_version
 
 # Retention time of the live table, and the monitor's tick period and first
 # tick offset.
@@ -63,11 +64,25 @@ def is_live(ts: Column, as_of: datetime | int, ttl: timedelta | int = DEFAULT_TT
     return (ts > _instant(end - span_micros(ttl))) & (ts <= _instant(end))
 
 
+def _hours_between(first_us: int, last_us: int) -> Column:
+    """Partition predicate on ``hour`` covering the instants first..last."""
+    hour = 3_600_000_000
+    return F.col(HOUR).between(first_us // hour, last_us // hour)
+
+
 def live_readings(
     readings: DataFrame, as_of: datetime | int, ttl: timedelta | int = DEFAULT_TTL
 ) -> DataFrame:
-    """The readings live at ``as_of``, columns unchanged, repeats kept."""
-    return readings.where(is_live(F.col("ts"), as_of, ttl)).select(*READING_COLUMNS)
+    """The readings live at ``as_of``, columns unchanged, repeats kept.
+
+    On a table laid out by hour (see ``sources.tables.write_readings_version``)
+    only the one or two hour folders that can hold live rows are read.
+    """
+    end = to_micros(as_of)
+    live = is_live(F.col("ts"), end, ttl)
+    if HOUR in readings.columns:
+        live = live & _hours_between(end - span_micros(ttl), end)
+    return readings.where(live).select(*READING_COLUMNS)
 
 
 def latest_instant(readings: DataFrame, column: str = "ts") -> int | None:
@@ -92,20 +107,20 @@ def purge_expired(
     """Write the rows with ``ts > as_of - ttl`` to ``dest`` and count both sides.
 
     ``dest`` must be a new location: the table being read is never
-    overwritten, and retiring the old version is left to the caller. The
-    counts are observed during the single write pass, not by a second scan.
+    overwritten, and retiring the old version is left to the caller. The new
+    version is laid out by hour and sorted by sensor and time, so the write
+    doubles as compaction. Both counts come from Parquet footers (the table
+    and the version written), not from a second pass over the data.
     """
-    cutoff = _instant(to_micros(as_of) - span_micros(ttl))
-    keep = F.col("ts") > cutoff
-    seen = Observation("purge")
-    observed = readings.select(*READING_COLUMNS).observe(
-        seen,
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(keep, F.lit(1))).alias("kept"),
-    )
-    observed.where(keep).write.mode("errorifexists").parquet(dest)
-    metrics = seen.get
-    return PurgeResult(kept=metrics["kept"], purged=metrics["rows"] - metrics["kept"], path=dest)
+    spark = readings.sparkSession
+    cutoff_us = to_micros(as_of) - span_micros(ttl)
+    keep = F.col("ts") > _instant(cutoff_us)
+    if HOUR in readings.columns:
+        keep = keep & (F.col(HOUR) >= cutoff_us // 3_600_000_000)
+    rows = readings.count()
+    write_readings_version(readings.where(keep).select(*READING_COLUMNS), dest)
+    kept = spark.read.parquet(dest).count()
+    return PurgeResult(kept=kept, purged=rows - kept, path=dest)
 
 
 # ---------------------------------------------------------------------------

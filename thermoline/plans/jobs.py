@@ -38,7 +38,13 @@ from thermoline.plans.sql import BAND_REPORT, SENSOR_BAND_SUMMARY, run_sql, stat
 from thermoline.schemas import ARCHIVE, QUARANTINE, READINGS, SENSORS
 from thermoline.session import run_folder
 from thermoline.sources.streams import PLANT_TOPICS
-from thermoline.sources.tables import read_path, read_table, spread_for_parsing
+from thermoline.sources.tables import (
+    read_path,
+    read_readings,
+    read_table,
+    spread_for_parsing,
+    write_readings_version,
+)
 
 CSV_TOPIC = "legacy/csv"
 ENVELOPE_TOPIC = "edge/envelope"
@@ -59,6 +65,15 @@ def _write(spark: SparkSession, df: DataFrame, job: str, schema: StructType) ->
     return read_path(spark, path, schema)
 
 
+def _write_readings(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write readings as a new version laid out by hour; log and read it back."""
+    path = run_folder(spark, job)
+    write_readings_version(df, path)
+    version = read_readings(spark, path)
+    log.info("%s: wrote %d rows to %s", job, version.count(), path)
+    return version.select(*READINGS.fieldNames())
+
+
 def _topic(spark: SparkSession, folder: str, *topics: str) -> DataFrame:
     """Messages of the given topics, spread over the cores for decoding."""
     return spread_for_parsing(
@@ -391,7 +406,7 @@ def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     new = stamped_with_seq(json_samples(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         merged = keyed.insert_if_absent(_readings(spark, folder), new, seq="seq")
-        return _write(spark, merged, "readings-inserted", READINGS)
+        return _write_readings(spark, merged, "readings-inserted")
     finally:
         new.unpersist()
 
@@ -401,7 +416,7 @@ def upsert(spark: SparkSession, folder: str) -> DataFrame:
     new = stamped_with_seq(json_samples(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         merged = keyed.upsert(_readings(spark, folder), new, seq="seq")
-        return _write(spark, merged, "readings-upserted", READINGS)
+        return _write_readings(spark, merged, "readings-upserted")
     finally:
         new.unpersist()
 

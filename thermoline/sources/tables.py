@@ -9,10 +9,12 @@ the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from thermoline.schemas import TABLES
+from thermoline.functions.identity import floor_div
+from thermoline.schemas import READINGS, TABLES
 
 
 def table_path(folder: str, name: str) -> str:
@@ -57,3 +59,42 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+# Readings versions written by this library are laid out for time-range reads.
+HOUR = "hour"
+
+
+def hour_of(ts: Column) -> Column:
+    """Epoch hour of a timestamp (hours since 1970, rounded down)."""
+    return floor_div(F.unix_micros(ts), 3_600_000_000)
+
+
+def write_readings_version(df: DataFrame, path: str, files_per_task: int | None = None) -> None:
+    """Write readings as a new table version laid out for time-range reads.
+
+    One folder per epoch hour (``hour=<n>``), and inside, files range-sorted
+    by ``(hour, sensor_id, ts)``: a live-window read prunes to the hours it
+    needs, and Parquet min/max statistics skip row groups by sensor and
+    time. The range includes ``ts``, so one busy sensor-hour still splits
+    over several tasks. ``path`` must be new; nothing is overwritten.
+    """
+    laid_out = df.withColumn(HOUR, hour_of(F.col("ts")))
+    if files_per_task:
+        laid_out = laid_out.repartitionByRange(files_per_task, HOUR, "sensor_id", "ts")
+    else:
+        laid_out = laid_out.repartitionByRange(HOUR, "sensor_id", "ts")
+    laid_out.sortWithinPartitions(HOUR, "sensor_id", "ts").write.partitionBy(HOUR).mode(
+        "errorifexists"
+    ).parquet(path)
+
+
+def read_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Open a readings table, keeping its ``hour`` partition column if it has one.
+
+    Reports select their own columns, so the extra column costs nothing;
+    the live views use it to prune whole hours.
+    """
+    df = spark.read.schema(READINGS).parquet(path)
+    keep = [f.name for f in READINGS.fields] + ([HOUR] if HOUR in df.columns else [])
+    return df.select(*keep)
