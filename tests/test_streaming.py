@@ -212,3 +212,16 @@ def test_monitor_keeps_reporting_while_idle(spark, small, tmp_path):
     finally:
         query.stop()
     assert len(list((tmp_path / "reports" / "band_count_by_sensor").glob("batch_id=*"))) >= 2
+
+
+def test_compaction_keeps_every_landed_row(spark, small, tmp_path):
+    from thermoline.streaming.sinks import compact_readings
+
+    staged = tmp_path / "in"
+    _stage(small, "messages", staged, parts=3)
+    landing = Landing.under(str(tmp_path / "out"))
+    _topic_ingest(spark, staged, landing, "c1")
+    compacted = compact_readings(spark, landing.readings, str(tmp_path / "compacted"))
+    cols = READINGS.fieldNames()
+    assert _norm(compacted, cols) == _norm(read_landed(spark, landing.readings, READINGS), cols)
+    assert "hour" in compacted.columns

@@ -11,10 +11,17 @@ from thermoline.streaming.ingest import (
     start_feed_ingest,
 )
 from thermoline.streaming.monitor import run_tick, start_monitor
-from thermoline.streaming.sinks import read_landed, read_latest, write_batch, write_epoch
+from thermoline.streaming.sinks import (
+    compact_readings,
+    read_landed,
+    read_latest,
+    write_batch,
+    write_epoch,
+)
 
 __all__ = [
     "Landing",
+    "compact_readings",
     "read_landed",
     "read_latest",
     "run_tick",

@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from thermoline.schemas import READINGS
+from thermoline.sources.tables import read_readings, write_readings_version
+
 
 def batch_folder(table: str, batch_id: int, consumer: str | None = None) -> str:
     """The folder of one micro-batch of one consumer in ``table``."""
@@ -51,3 +54,15 @@ def read_latest(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         .parquet(f"{path}/epoch={newest}")
         .select(*[f.name for f in schema.fields])
     )
+
+
+def compact_readings(spark: SparkSession, landed: str, dest: str) -> DataFrame:
+    """Rewrite a landed readings table (one folder per consumer and batch) as
+    one version laid out by hour and sorted by sensor and time.
+
+    One-second micro-batches leave many small folders; compacting them keeps
+    reads fast. ``dest`` must be new; retiring the landed folders is left to
+    the caller once readers have moved to ``dest``.
+    """
+    write_readings_version(read_landed(spark, landed, READINGS), dest)
+    return read_readings(spark, dest)
