@@ -225,3 +225,20 @@ def test_compaction_keeps_every_landed_row(spark, small, tmp_path):
     cols = READINGS.fieldNames()
     assert _norm(compacted, cols) == _norm(read_landed(spark, landing.readings, READINGS), cols)
     assert "hour" in compacted.columns
+
+
+def test_caller_transform_runs_before_landing(spark, small, tmp_path):
+    staged = tmp_path / "in"
+    _stage(small, "messages", staged, parts=1)
+    landing = Landing.under(str(tmp_path / "out"))
+    feed = feeds.messages_feed(source_topic(spark, str(staged), PLANT_TOPICS), JSON_TOPICS)
+    query = ingest.start_feed_ingest(
+        feed, landing, "hot-only", ingest.MESSAGE_IDENTITY, once=True,
+        transform=lambda df: df.where(F.col("sensor_id") == 777),
+    )
+    query.awaitTermination()
+    landed = read_landed(spark, landing.readings, READINGS)
+    expected = jobs.stamp_readings(spark, small).where(F.col("sensor_id") == 777)
+    assert landed.count() == expected.count() > 0
+    counts = spark.read.parquet(landing.batch_counts).agg(F.sum("decoded")).first()[0]
+    assert counts == landed.count()

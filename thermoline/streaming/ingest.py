@@ -101,20 +101,29 @@ def _record_count(batch: DataFrame, landing: Landing, batch_id: int, consumer: s
     write_batch(counts, landing.batch_counts, batch_id, consumer)
 
 
+Transform = Callable[[DataFrame], DataFrame]
+
+
 def land_readings(
     decoded_feed: DataFrame,
     landing: Landing,
     batch_id: int,
     consumer: str,
     identity: Sequence[str],
+    transform: Transform | None = None,
 ) -> int:
     """Write the stamped readings and the quarantine of one decoded batch.
 
     Landed readings carry ``source`` and ``source_id`` after the four
-    reading columns, as lineage. Returns the number of readings written.
+    reading columns, as lineage. ``transform``, when given, is applied to
+    the stamped readings before they are written (for example to drop a
+    retired sensor or convert units); it must keep those columns. Returns
+    the number of readings written.
     """
     good = decoded_feed.where(F.col("reason").isNull())
     readings = stamp_readings(good, ts="ts", identity=identity, extra=("source", "source_id"))
+    if transform is not None:
+        readings = readings.transform(transform)
     seen = Observation(f"landed-{consumer}-{batch_id}")
     write_batch(readings.observe(seen, F.count(F.lit(1)).alias("n")), landing.readings, batch_id, consumer)
     write_batch(quarantine_rows(decoded_feed), landing.quarantine, batch_id, consumer)
@@ -128,17 +137,20 @@ def start_feed_ingest(
     identity: Sequence[str] = FEED_IDENTITY,
     once: bool = False,
     interval: str = INGEST_INTERVAL,
+    transform: Transform | None = None,
 ) -> StreamingQuery:
     """Land a feed-shaped stream (``source, source_id, ts, text, fmt``).
 
     Each row is decoded by its own format, so one query can land several
-    feeds (see :func:`thermoline.operators.feeds.all_feeds`).
+    feeds (see :func:`thermoline.operators.feeds.all_feeds`). ``transform``
+    is the caller's own step on the stamped readings (see
+    :func:`land_readings`).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded_batch = decode_feed(spread_for_parsing(batch)).persist()
         try:
-            n = land_readings(decoded_batch, landing, batch_id, consumer, identity)
+            n = land_readings(decoded_batch, landing, batch_id, consumer, identity, transform)
             _record_count(batch, landing, batch_id, consumer, n)
         finally:
             decoded_batch.unpersist()
