@@ -7,6 +7,7 @@ from __future__ import annotations
 import json
 import math
 import re
+from decimal import Decimal
 
 import numpy as np
 
@@ -34,13 +35,41 @@ def parse_long(text):
     return value if -(2**63) <= value < 2**63 else None
 
 
+def nearest_float32(literal: str) -> float:
+    """The float32 nearest to the exact decimal value of ``literal`` (ties to
+    even), without rounding through float64 first."""
+    if "NaN" in literal or "Infinity" in literal:
+        return float(np.float32(float(literal)))
+    exact = Decimal(literal)
+    sign = -1.0 if exact.is_signed() else 1.0
+    if exact.is_zero() or exact.adjusted() < -50:
+        return sign * 0.0
+    if exact.adjusted() > 40:
+        return sign * math.inf
+    guess = np.float32(float(exact))
+    if math.isinf(guess):
+        below = np.nextafter(guess, np.float32(0))
+        limit = Decimal(float(below)) + (Decimal(float(below)) - Decimal(float(np.nextafter(below, np.float32(0))))) / 2
+        return float(guess) if abs(exact) >= limit else float(below)
+    best = None
+    for candidate in (np.nextafter(guess, np.float32(-np.inf)), guess, np.nextafter(guess, np.float32(np.inf))):
+        if math.isinf(candidate):
+            continue
+        gap = abs(Decimal(float(candidate)) - exact)
+        even = int(np.float32(candidate).view(np.int32)) % 2 == 0
+        key = (gap, not even)
+        if best is None or key < best[0]:
+            best = (key, candidate)
+    return float(best[1])
+
+
 def parse_temp(text):
     if not isinstance(text, str) or SPECIAL_RE.match(text):
         return None
     m = FLOAT_RE.match(text)
     if not m:
         return None
-    return float(np.float32(float(m.group(1))))
+    return nearest_float32(m.group(1))
 
 
 def lenient_json(text):
