@@ -55,8 +55,13 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     the rows are spread round-robin first; otherwise (the usual case for
     large tables) the frame is returned unchanged and no shuffle is added.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's splits.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores)
 

@@ -84,7 +84,8 @@ def _start(
     writer: DataStreamWriter = stream.writeStream.foreachBatch(handler).option(
         "checkpointLocation", checkpoint
     )
-    if name:
+    active = {q.name for q in stream.sparkSession.streams.active}
+    if name and name not in active:
         writer = writer.queryName(name)
     if once:
         writer = writer.trigger(availableNow=True)
