@@ -242,3 +242,33 @@ def test_caller_transform_runs_before_landing(spark, small, tmp_path):
     assert landed.count() == expected.count() > 0
     counts = spark.read.parquet(landing.batch_counts).agg(F.sum("decoded")).first()[0]
     assert counts == landed.count()
+
+
+def test_named_consumer_resumes_without_loss_or_repeats(spark, small, tmp_path):
+    staged = tmp_path / "in"
+    table, checkpoints = str(tmp_path / "copy"), tmp_path / "checkpoints"
+
+    def consume(name):
+        stream = source_topic(spark, str(staged), PLANT_TOPICS, max_files_per_trigger=1)
+        q = ingest.start_copy(stream, table, str(checkpoints / name), name, once=True)
+        q.awaitTermination()
+        assert q.exception() is None
+
+    _stage(small, "messages", staged, parts=3, upto=1)
+    consume("alpha")
+    _stage(small, "messages", staged, parts=3)
+    # Undo the commit of the latest batch, as if the consumer stopped mid-write.
+    consume("alpha")
+    commits = sorted((checkpoints / "alpha" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    commits[-1].unlink()
+    sidecar = commits[-1].with_name(f".{commits[-1].name}.crc")
+    if sidecar.exists():
+        sidecar.unlink()
+    consume("alpha")
+    cols = MESSAGES.fieldNames()
+    alpha = spark.read.parquet(f"{table}/consumer=alpha")
+    expected = read_table(spark, small, "messages").where(F.col("topic").isin(*PLANT_TOPICS))
+    assert _norm(alpha, cols) == _norm(expected, cols)
+    consume("beta")
+    beta = spark.read.parquet(f"{table}/consumer=beta")
+    assert _norm(beta, cols) == _norm(expected, cols)
