@@ -50,10 +50,11 @@ def stream_table(
 ) -> DataFrame:
     """Stream table ``name`` of a table folder.
 
-    The table's files are ``<name>.parquet`` or, as new files land beside
-    it, ``<name>-<anything>.parquet``.
+    The table is ``<name>.parquet`` (one file, or a directory of files), and
+    data landing later beside it as ``<name>-<anything>.parquet`` joins the
+    stream. The glob is part of the path, so directories are listed too.
     """
-    return stream_files(spark, folder, schema, file_name=f"{name}{{,-*}}.parquet", **options)
+    return stream_files(spark, f"{folder.rstrip('/')}/{name}{{,-*}}.parquet", schema, **options)
 
 
 def source_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
