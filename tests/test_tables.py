@@ -238,3 +238,13 @@ def test_hour_layout_prunes_live_reads(spark, data_root, tmp_path):
     assert _rows(live) == _rows(retention.live_readings(shifted, as_of))
     files = sorted(p.name for p in (tmp_path / "version").iterdir() if p.name.startswith("hour="))
     assert len(files) >= 3
+
+
+def test_rows_to_insert_is_the_delta(spark, data_root):
+    folder = folder_of(data_root, "odd")
+    existing = read_table(spark, folder, "readings")
+    new = jobs.stamped_with_seq(jobs.json_samples(spark, folder))
+    delta = keyed.rows_to_insert(existing, new)
+    assert _rows(existing.unionByName(delta)) == _rows(keyed.insert_if_absent(existing, new))
+    assert delta.count() > 0
+    assert keyed.rows_to_insert(existing, new.limit(0)).count() == 0

@@ -24,7 +24,13 @@ from thermoline.operators.enrich import (
     with_record_key,
 )
 from thermoline.operators.feeds import merge_feeds, reject_counts, reject_malformed
-from thermoline.operators.keyed import insert_if_absent, load_sensors, upsert, upsert_sensors
+from thermoline.operators.keyed import (
+    insert_if_absent,
+    load_sensors,
+    rows_to_insert,
+    upsert,
+    upsert_sensors,
+)
 from thermoline.operators.messages import dedupe_redeliveries
 from thermoline.operators.reports import (
     band_count_by_sensor,

@@ -68,22 +68,34 @@ def _pick(new: DataFrame, seq: str, newest: bool) -> DataFrame:
     )
 
 
-def insert_if_absent(existing: DataFrame, new: DataFrame, seq: str = "seq") -> DataFrame:
-    """Existing rows win; among new rows of a key the earliest (lowest seq) wins.
-
-    Returns every existing row unchanged (repeats and same-key rows
-    included) plus one new row for each key absent from ``existing``.
+def rows_to_insert(existing: DataFrame, new: DataFrame, seq: str = "seq") -> DataFrame:
+    """The rows an insert-if-absent adds: one per key of ``new`` that
+    ``existing`` lacks, the earliest (lowest ``seq``, then earliest ts).
+
+    An insert never changes existing rows, so on a table stored as a
+    directory these rows can be appended as one more folder instead of
+    rewriting the table: the work is proportional to the new rows and the
+    overlapping slice of the table, not to the table.
     """
     existing = existing.select(*READING_COLUMNS)
     span = _new_span(new)
     if span is None:
-        return existing
+        return existing.limit(0)
     winners = _pick(new, seq, newest=False)
     # Distinct keys combine map-side, so a key with many existing rows sends
     # one row per task to the join.
     taken = _with_key(existing.where(_in_span(span))).select(*KEY).distinct()
-    fresh = winners.join(taken, list(KEY), "left_anti").select(*READING_COLUMNS)
-    return existing.unionByName(fresh)
+    return winners.join(taken, list(KEY), "left_anti").select(*READING_COLUMNS)
+
+
+def insert_if_absent(existing: DataFrame, new: DataFrame, seq: str = "seq") -> DataFrame:
+    """Existing rows win; among new rows of a key the earliest (lowest seq) wins.
+
+    Returns every existing row unchanged (repeats and same-key rows
+    included) plus one new row for each key absent from ``existing``
+    (see :func:`rows_to_insert`).
+    """
+    return existing.select(*READING_COLUMNS).unionByName(rows_to_insert(existing, new, seq))
 
 
 def upsert(existing: DataFrame, new: DataFrame, seq: str = "seq") -> DataFrame:
