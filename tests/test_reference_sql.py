@@ -39,6 +39,9 @@ CASES = [
     ("dedupe_redeliveries", jobs.dedupe_redeliveries, messages.DEDUPE_REDELIVERIES_SQL, None),
     ("sensor_band_summary", jobs.sensor_band_summary, quality.SENSOR_BAND_SUMMARY_SQL, "sensor_id"),
     ("unregistered_sensors", jobs.unregistered_sensors, quality.UNREGISTERED_SENSORS_SQL, None),
+    ("dedupe_readings", jobs.dedupe_readings, quality.DEDUPE_READINGS_SQL, None),
+    ("fault_readings_by_sensor", jobs.fault_readings_by_sensor, quality.FAULT_READINGS_BY_SENSOR_SQL, None),
+    ("busiest_sensors", jobs.busiest_sensors, quality.BUSIEST_SENSORS_SQL, "sensor_id"),
 ]
 
 

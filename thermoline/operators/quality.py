@@ -78,6 +78,51 @@ def envelope_lateness(envelopes: DataFrame) -> DataFrame:
     )
 
 
+# Values a faulty sensor reports instead of a temperature.
+FAULT_VALUES = (850.0, -40.0)
+TOP_SENSORS = 20
+
+
+def dedupe_readings(readings: DataFrame) -> DataFrame:
+    """The readings with replayed copies collapsed: one row per ``uuid``.
+
+    Rows with the same ``uuid`` are the same reading, so a distinct over all
+    four columns is exact. It combines map-side, so many copies of one row
+    never travel to one task.
+    """
+    return readings.select("sensor_id", "ts", "uuid", "temp").distinct()
+
+
+def fault_readings_by_sensor(readings: DataFrame, faults=FAULT_VALUES) -> DataFrame:
+    """Per sensor with at least one fault: NaN readings, readings equal to
+    each fault value, and all its readings. Columns: ``sensor_id, n, nan,
+    fault_<value>...``."""
+    counts = [F.count(F.lit(1)).alias("n"), F.count(F.when(F.isnan("temp"), 1)).alias("nan")]
+    for value in faults:
+        name = f"fault_{int(value)}".replace("-", "minus_")
+        counts.append(F.count(F.when(F.col("temp") == F.lit(value).cast("float"), 1)).alias(name))
+    per_sensor = readings.groupBy("sensor_id").agg(*counts)
+    fault_columns = [c for c in per_sensor.columns if c not in ("sensor_id", "n")]
+    any_fault = sum((F.col(c) for c in fault_columns[1:]), F.col(fault_columns[0])) > 0
+    return per_sensor.where(any_fault)
+
+
+def busiest_sensors(readings: DataFrame, sensors: DataFrame, top: int = TOP_SENSORS) -> DataFrame:
+    """The ``top`` sensors by reading count (ties by id), with their names.
+
+    The per-sensor counts combine map-side; the top rows are then picked
+    per task and merged, without sorting every sensor.
+    """
+    per_sensor = readings.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n"))
+    leaders = per_sensor.orderBy(F.col("n").desc(), F.col("sensor_id")).limit(top)
+    names = sensors.select(F.col("id").alias("sensor_id"), "name")
+    return (
+        leaders.join(names, "sensor_id", "left")
+        .select("sensor_id", "name", "n")
+        .orderBy(F.col("n").desc(), F.col("sensor_id"))
+    )
+
+
 # Reference statements over the tables ``readings`` and ``sensors``.
 SENSOR_BAND_SUMMARY_SQL = """
 SELECT r.sensor_id, s.name, count(*) AS n, max(r.temp) AS max_temp
@@ -92,3 +137,24 @@ SELECT sensor_id, count(*) AS n, min(ts) AS first_ts, max(ts) AS last_ts
 FROM readings WHERE sensor_id NOT IN (SELECT id FROM sensors)
 GROUP BY sensor_id
 """
+
+DEDUPE_READINGS_SQL = "SELECT DISTINCT sensor_id, ts, uuid, temp FROM readings"
+
+# DuckDB's isnan() misses the NaN values stored in these FLOAT columns, so
+# NaN is recognised by its text.
+FAULT_READINGS_BY_SENSOR_SQL = """
+WITH r AS (SELECT sensor_id, temp, CAST(temp AS VARCHAR) ILIKE '%nan%' AS is_nan FROM readings)
+SELECT sensor_id, count(*) AS n, count(*) FILTER (WHERE is_nan) AS nan,
+       count(*) FILTER (WHERE NOT is_nan AND temp = 850) AS fault_850,
+       count(*) FILTER (WHERE NOT is_nan AND temp = -40) AS fault_minus_40
+FROM r GROUP BY sensor_id
+HAVING count(*) FILTER (WHERE is_nan OR temp = 850 OR temp = -40) > 0
+"""
+
+BUSIEST_SENSORS_SQL = """
+SELECT t.sensor_id, s.name, t.n FROM (
+  SELECT sensor_id, count(*) AS n FROM readings GROUP BY sensor_id
+  ORDER BY n DESC, sensor_id LIMIT 20
+) t LEFT JOIN sensors s ON s.id = t.sensor_id
+ORDER BY t.n DESC, t.sensor_id
+"""

@@ -471,3 +471,18 @@ def quarantine_rate_by_source(spark: SparkSession, folder: str) -> DataFrame:
 def envelope_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How far envelopes arrive behind their event time, per sensor."""
     return quality.envelope_lateness(envelopes(spark, folder))
+
+
+def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings with replayed copies collapsed, one row per reading id."""
+    return quality.dedupe_readings(_readings(spark, folder))
+
+
+def fault_readings_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
+    """NaN and fault-value readings per sensor, for sensors that report any."""
+    return quality.fault_readings_by_sensor(_readings(spark, folder))
+
+
+def busiest_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 sensors with the most readings, with their names."""
+    return quality.busiest_sensors(_readings(spark, folder), read_table(spark, folder, "sensors"))
