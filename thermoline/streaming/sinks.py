@@ -15,8 +15,9 @@ folder per epoch, and read back from the newest epoch.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thermoline.schemas import READINGS
@@ -45,13 +46,22 @@ def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
 
+_EPOCH_FOLDER = re.compile(r"/epoch=(\d+)/")
+
+
 def read_latest(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The complete result of the newest epoch written under ``path``."""
-    epochs = spark.read.parquet(path)
-    newest = epochs.agg(F.max("epoch").alias("e")).first()["e"]
+    """The complete result of the newest epoch written under ``path``.
+
+    The newest epoch is found from the folder names of the file listing, so
+    no file of an older epoch is opened.
+    """
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    epochs = [int(m.group(1)) for f in files if (m := _EPOCH_FOLDER.search(f))]
+    if not epochs:
+        return spark.createDataFrame([], schema)
     return (
         spark.read.schema(schema)
-        .parquet(f"{path}/epoch={newest}")
+        .parquet(f"{path}/epoch={max(epochs)}")
         .select(*[f.name for f in schema.fields])
     )
 
