@@ -248,3 +248,24 @@ def test_rows_to_insert_is_the_delta(spark, data_root):
     assert _rows(existing.unionByName(delta)) == _rows(keyed.insert_if_absent(existing, new))
     assert delta.count() > 0
     assert keyed.rows_to_insert(existing, new.limit(0)).count() == 0
+
+
+def test_upsert_hours_rewrites_only_touched_hours(spark, data_root, tmp_path):
+    from thermoline.sources.tables import HOUR, read_readings, write_readings_version
+
+    folder = folder_of(data_root, "odd")
+    base = read_table(spark, folder, "readings")
+    # Three hours of readings; the new rows all fall in the first hour.
+    spread = base.withColumn(
+        "ts", F.col("ts") + F.make_dt_interval(hours=F.pmod(F.col("sensor_id"), F.lit(3)))
+    )
+    write_readings_version(spread, str(tmp_path / "table"))
+    table = read_readings(spark, str(tmp_path / "table"))
+    new = jobs.stamped_with_seq(jobs.json_samples(spark, folder))
+    changed, hours = keyed.upsert_hours(table, new)
+    assert len(hours) == 1
+    plan = changed._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "hour" in plan
+    untouched = table.where(~F.col(HOUR).isin(hours)).select("sensor_id", "ts", "uuid", "temp")
+    combined = untouched.unionByName(changed)
+    assert _rows(combined) == _rows(keyed.upsert(spread, new))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from thermoline.functions.identity import floor_div
 from thermoline.schemas import READING_COLUMNS
+from thermoline.sources.tables import HOUR, hour_of
 
 KEY = ("sensor_id", "second")
 
@@ -118,6 +119,28 @@ def upsert(existing: DataFrame, new: DataFrame, seq: str = "seq") -> DataFrame:
     )
 
 
+def upsert_hours(
+    existing: DataFrame, new: DataFrame, seq: str = "seq"
+) -> tuple[DataFrame, list[int]]:
+    """An upsert limited to the hours it changes, on a table laid out by hour.
+
+    ``existing`` must carry the ``hour`` partition column (see
+    ``sources.tables.read_readings``). Only the hours that hold new rows can
+    change, so only those partitions are read (partition pruning) and
+    upserted. Returns their new contents, to be written with
+    ``write_readings_version``, and the list of hours they replace; the
+    other hours of the table stay as they are. The work is proportional to
+    the touched hours, not to the table.
+    """
+    hours = sorted(
+        r[0] for r in new.select(hour_of(F.col("ts")).alias("h")).distinct().collect()
+    )
+    if not hours:
+        return existing.select(*READING_COLUMNS).limit(0), []
+    touched = existing.where(F.col(HOUR).isin(hours)).select(*READING_COLUMNS)
+    return upsert(touched, new, seq), hours
+
+
 # ---------------------------------------------------------------------------
 # Sensors
 # ---------------------------------------------------------------------------
