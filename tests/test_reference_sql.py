@@ -42,6 +42,7 @@ CASES = [
     ("dedupe_readings", jobs.dedupe_readings, quality.DEDUPE_READINGS_SQL, None),
     ("fault_readings_by_sensor", jobs.fault_readings_by_sensor, quality.FAULT_READINGS_BY_SENSOR_SQL, None),
     ("busiest_sensors", jobs.busiest_sensors, quality.BUSIEST_SENSORS_SQL, "sensor_id"),
+    ("hourly_rollup", jobs.hourly_rollup, quality.HOURLY_ROLLUP_SQL, None),
 ]
 
 

@@ -123,6 +123,20 @@ def busiest_sensors(readings: DataFrame, sensors: DataFrame, top: int = TOP_SENS
     )
 
 
+def hourly_rollup(readings: DataFrame) -> DataFrame:
+    """Per sensor and epoch-aligned hour: reading count, lowest and highest
+    temperature (NaN ranks highest). Hours without readings are absent.
+
+    The grouping key includes the hour, so a busy sensor spreads over as many
+    groups as it has hours, and the aggregate combines map-side.
+    """
+    return readings.groupBy("sensor_id", window_start(F.col("ts"), 3600).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("temp").alias("min_temp"),
+        F.max("temp").alias("max_temp"),
+    )
+
+
 # Reference statements over the tables ``readings`` and ``sensors``.
 SENSOR_BAND_SUMMARY_SQL = """
 SELECT r.sensor_id, s.name, count(*) AS n, max(r.temp) AS max_temp
@@ -158,3 +172,9 @@ SELECT t.sensor_id, s.name, t.n FROM (
 ) t LEFT JOIN sensors s ON s.id = t.sensor_id
 ORDER BY t.n DESC, t.sensor_id
 """
+
+HOURLY_ROLLUP_SQL = """
+SELECT sensor_id, date_trunc('hour', ts) AS hour_start, count(*) AS n,
+       min(temp) AS min_temp, max(temp) AS max_temp
+FROM readings GROUP BY sensor_id, date_trunc('hour', ts)
+"""

@@ -486,3 +486,8 @@ def fault_readings_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
 def busiest_sensors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 sensors with the most readings, with their names."""
     return quality.busiest_sensors(_readings(spark, folder), read_table(spark, folder, "sensors"))
+
+
+def hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading count and extremes per sensor and hour."""
+    return quality.hourly_rollup(_readings(spark, folder))
