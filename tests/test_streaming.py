@@ -272,3 +272,20 @@ def test_named_consumer_resumes_without_loss_or_repeats(spark, small, tmp_path):
     consume("beta")
     beta = spark.read.parquet(f"{table}/consumer=beta")
     assert _norm(beta, cols) == _norm(expected, cols)
+
+
+def test_landed_readings_prune_by_hour(spark, small, tmp_path):
+    from thermoline.operators.retention import live_readings
+    from thermoline.sources.tables import read_readings
+
+    staged = tmp_path / "in"
+    _stage(small, "messages", staged, parts=2)
+    landing = Landing.under(str(tmp_path / "out"))
+    _topic_ingest(spark, staged, landing, "c1")
+    landed = read_readings(spark, landing.readings)
+    assert "hour" in landed.columns
+    as_of = landed.agg(F.max(F.unix_micros("ts"))).first()[0]
+    live = live_readings(landed, as_of)
+    assert "PartitionFilters" in live._jdf.queryExecution().executedPlan().toString()
+    cols = READINGS.fieldNames()
+    assert _norm(live, cols) == _norm(live_readings(read_landed(spark, landing.readings, READINGS), as_of), cols)

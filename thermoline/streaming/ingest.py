@@ -31,7 +31,7 @@ from thermoline.operators.decoders import ENVELOPE, JSON, decode
 from thermoline.operators.enrich import enrich_envelopes
 from thermoline.operators.feeds import decode_feed, quarantine_rows
 from thermoline.operators.stamp import stamp_readings
-from thermoline.sources.tables import spread_for_parsing
+from thermoline.sources.tables import HOUR, hour_of, spread_for_parsing
 from thermoline.streaming.sinks import write_batch
 
 log = logging.getLogger(__name__)
@@ -116,7 +116,8 @@ def land_readings(
     """Write the stamped readings and the quarantine of one decoded batch.
 
     Landed readings carry ``source`` and ``source_id`` after the four
-    reading columns, as lineage. ``transform``, when given, is applied to
+    reading columns, as lineage, and sit in ``hour=<n>`` folders inside the
+    batch folder so that live reads prune by hour. ``transform``, when given, is applied to
     the stamped readings before they are written (for example to drop a
     retired sensor or convert units); it must keep those columns. Returns
     the number of readings written.
@@ -126,7 +127,8 @@ def land_readings(
     if transform is not None:
         readings = readings.transform(transform)
     seen = Observation(f"landed-{consumer}-{batch_id}")
-    write_batch(readings.observe(seen, F.count(F.lit(1)).alias("n")), landing.readings, batch_id, consumer)
+    laid_out = readings.withColumn(HOUR, hour_of(F.col("ts"))).observe(seen, F.count(F.lit(1)).alias("n"))
+    write_batch(laid_out, landing.readings, batch_id, consumer, partition_by=HOUR)
     write_batch(quarantine_rows(decoded_feed), landing.quarantine, batch_id, consumer)
     return seen.get["n"]
 

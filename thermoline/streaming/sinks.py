@@ -31,9 +31,22 @@ def batch_folder(table: str, batch_id: int, consumer: str | None = None) -> str:
     return f"{table}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int, consumer: str | None = None) -> None:
-    """Write one micro-batch, replacing any earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(batch_folder(table, batch_id, consumer))
+def write_batch(
+    df: DataFrame,
+    table: str,
+    batch_id: int,
+    consumer: str | None = None,
+    partition_by: str | None = None,
+) -> None:
+    """Write one micro-batch, replacing any earlier attempt of the same batch.
+
+    ``partition_by`` names a column to lay the batch out by inside its
+    folder (readings use ``hour``, so live reads prune by hour at once).
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(batch_folder(table, batch_id, consumer))
 
 
 def read_landed(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
