@@ -25,12 +25,25 @@ JSON_READ_OPTIONS = {
 DOCUMENT_TYPE = "map<string,variant>"
 
 
+# White space JSON allows around a value.
+JSON_SPACE = " \t\n\r"
+
+
+def object_shaped(text: Column) -> Column:
+    """Whether the text, without surrounding JSON white space, starts with
+    ``{`` and ends with ``}``. The parser stops after the first complete
+    value, so this is what rejects text trailing an object."""
+    bare = F.btrim(text, F.lit(JSON_SPACE))
+    return bare.startswith("{") & bare.endswith("}")
+
+
 def json_object(text: Column) -> Column:
     """The text parsed as one JSON object with open fields, or null.
 
-    Null, empty, array, scalar and truncated texts give null.
+    Null, empty, array, scalar and truncated texts give null, and so does
+    an object followed by more text.
     """
-    return F.from_json(text, DOCUMENT_TYPE, JSON_READ_OPTIONS)
+    return F.when(object_shaped(text), F.from_json(text, DOCUMENT_TYPE, JSON_READ_OPTIONS))
 
 
 def dedupe_keys_last_wins(doc: Column) -> Column:

@@ -32,7 +32,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoline.functions.documents import JSON_READ_OPTIONS
+from thermoline.functions.documents import JSON_READ_OPTIONS, object_shaped
 from thermoline.functions.numbers import parse_float32, parse_int32, parse_int64
 from thermoline.functions.stages import evaluate_once
 
@@ -138,7 +138,13 @@ def decode(df: DataFrame, fmt: str | Column, text: str = "payload") -> DataFrame
     # the split and the JSON parse would be repeated in every expression
     # that reads them.
     staged = evaluate_once(df, {"__parts": _split_parts(body, fmt)})
-    staged = evaluate_once(staged, {"__fields": F.from_json(json_text, _FIELDS_SCHEMA, _FIELD_OPTIONS)})
+    staged = evaluate_once(
+        staged,
+        {
+            "__fields": F.from_json(json_text, _FIELDS_SCHEMA, _FIELD_OPTIONS),
+            "__shaped": object_shaped(json_text),
+        },
+    )
     staged = evaluate_once(
         staged,
         {
@@ -150,7 +156,10 @@ def decode(df: DataFrame, fmt: str | Column, text: str = "payload") -> DataFrame
     )
     reason = (
         F.when(delimited & (F.size(parts) < 2), F.lit(MISSING_DELIMITER))
-        .when(jsonish & (fields.isNull() | fields[_MALFORMED].isNotNull()), F.lit(BAD_JSON))
+        .when(
+            jsonish & (fields.isNull() | fields[_MALFORMED].isNotNull() | ~F.col("__shaped")),
+            F.lit(BAD_JSON),
+        )
         .when(
             jsonish
             & (
@@ -167,7 +176,7 @@ def decode(df: DataFrame, fmt: str | Column, text: str = "payload") -> DataFrame
             F.lit(BAD_NUMBER),
         )
     )
-    staged = staged.withColumn("reason", reason).drop("__parts", "__fields")
+    staged = staged.withColumn("reason", reason).drop("__parts", "__fields", "__shaped")
     ok = F.col("reason").isNull()
     return staged.withColumns({name: F.when(ok, F.col(name)) for name in DECODED_COLUMNS})
 
