@@ -237,3 +237,9 @@ def test_envelope_lateness_matches_reference(spark, data_root, scale):
             want[sid] = (n + 1, late + (delay > 30_000), delay if top is None else max(top, delay))
     got = {r.sensor_id: (r.n, r.late, r.max_delay_ms) for r in jobs.envelope_lateness(spark, folder).collect()}
     assert got == want
+
+
+def test_decoded_columns_replace_input_columns(spark):
+    df = spark.createDataFrame([("17,72.5", 1.0, "stale")], "payload string, temp double, reason string")
+    row = decoders.decode(df, decoders.CSV).first()
+    assert (row.sensor_id, row.temp, row.reason) == (17, 72.5, None)

@@ -22,7 +22,7 @@ A row that fails gets the first applicable reason, tested in this order:
 
 Every format is decoded by the same set of column expressions, with the
 format chosen per row, so a job over several feeds scans its input once and
-runs entirely inside Spark's generated code: no Python per row.
+all of the work runs as Spark expressions in the JVM: no Python per row.
 """
 
 from __future__ import annotations
@@ -115,10 +115,11 @@ def decode(df: DataFrame, fmt: str | Column, text: str = "payload") -> DataFrame
     format. Adds ``sensor_id`` (BIGINT within the 32-bit range), ``temp``
     (FLOAT), ``event_topic`` and ``event_ms`` (envelopes only), and
     ``reason``, null when the row decodes. The decoded columns are null on
-    rows that fail.
+    rows that fail, and replace any input columns of the same names.
     """
     if isinstance(fmt, str) and fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}; expected one of {FORMATS}")
+    df = df.drop(*[name for name in (*DECODED_COLUMNS, "reason") if name in df.columns])
     body = F.col(text)
     parts = F.col("__parts")
     fields = F.col("__fields")
