@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from tests.conftest import folder_of
 from thermoline.__main__ import available_jobs, main
+from thermoline.plans import jobs
+from thermoline.schemas import READINGS
 from thermoline.session import run_folder, shared_root
+from thermoline.streaming.sinks import read_landed
 
 
 def test_every_job_is_runnable_from_the_command_line():
@@ -32,3 +37,19 @@ def test_run_folders_are_fresh_and_shared(spark):
     first, second = run_folder(spark, "job"), run_folder(spark, "job")
     assert first != second
     assert first.startswith(root + "/job-") and second.startswith(root + "/job-")
+
+
+def test_runner_takes_an_instant_for_live_reports(spark, data_root, tmp_path):
+    target = str(tmp_path / "live")
+    folder = folder_of(data_root, "sf0.001")
+    main(["live_count", folder, "--as-of", "2026-03-02T08:30:00", "--out", target])
+    expected = jobs.live_count(spark, folder, datetime(2026, 3, 2, 8, 30, tzinfo=timezone.utc))
+    assert spark.read.parquet(target).first().n == expected.first().n
+
+
+def test_ingest_command_lands_every_feed_once(spark, data_root, tmp_path):
+    folder = folder_of(data_root, "sf0.001")
+    landing = str(tmp_path / "landing")
+    main(["ingest", folder, landing, "--once"])
+    landed = read_landed(spark, f"{landing}/readings", READINGS)
+    assert landed.count() == jobs.merge_feeds(spark, folder).count()
