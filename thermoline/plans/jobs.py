@@ -298,7 +298,12 @@ def sql_band_report(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _now(readings: DataFrame, as_of: datetime | int | None) -> int:
+# An instant: a datetime (naive means UTC), epoch microseconds, or None for
+# the time of the latest stored reading.
+Instant = datetime | int | None
+
+
+def _now(readings: DataFrame, as_of: Instant) -> int:
     if as_of is not None:
         return retention.to_micros(as_of)
     latest = retention.latest_instant(readings)
@@ -306,49 +311,50 @@ def _now(readings: DataFrame, as_of: datetime | int | None) -> int:
 
 
 def live_readings(
-    spark: SparkSession, folder: str, as_of: datetime | int | None = None,
-    ttl: timedelta = retention.DEFAULT_TTL,
+    spark: SparkSession, folder: str, as_of: Instant = None, ttl: timedelta = retention.DEFAULT_TTL
 ) -> DataFrame:
     """Readings live at ``as_of`` (default: the latest reading's time)."""
     readings = _readings(spark, folder)
     return retention.live_readings(readings, _now(readings, as_of), ttl)
 
 
-def live_count(spark: SparkSession, folder: str, as_of=None, ttl=retention.DEFAULT_TTL) -> DataFrame:
+def live_count(
+    spark: SparkSession, folder: str, as_of: Instant = None, ttl: timedelta = retention.DEFAULT_TTL
+) -> DataFrame:
     """Number of live readings."""
     return reports.count_rows(live_readings(spark, folder, as_of, ttl))
 
 
 def live_band_count_by_sensor(
-    spark: SparkSession, folder: str, as_of=None, ttl=retention.DEFAULT_TTL
+    spark: SparkSession, folder: str, as_of: Instant = None, ttl: timedelta = retention.DEFAULT_TTL
 ) -> DataFrame:
     """One monitor tick: live in-band readings per sensor, by sensor."""
     return reports.band_count_by_sensor(live_readings(spark, folder, as_of, ttl))
 
 
 def live_stats_by_sensor(
-    spark: SparkSession, folder: str, as_of=None, ttl=retention.DEFAULT_TTL
+    spark: SparkSession, folder: str, as_of: Instant = None, ttl: timedelta = retention.DEFAULT_TTL
 ) -> DataFrame:
     """Extremes and count per sensor over the live readings."""
     return reports.stats_by_sensor(live_readings(spark, folder, as_of, ttl))
 
 
 def live_max_by_sensor(
-    spark: SparkSession, folder: str, as_of=None, ttl=retention.DEFAULT_TTL
+    spark: SparkSession, folder: str, as_of: Instant = None, ttl: timedelta = retention.DEFAULT_TTL
 ) -> DataFrame:
     """Highest live temperature per sensor."""
     return reports.max_by_sensor(live_readings(spark, folder, as_of, ttl))
 
 
 def live_count_by_sensor(
-    spark: SparkSession, folder: str, as_of=None, ttl=retention.DEFAULT_TTL
+    spark: SparkSession, folder: str, as_of: Instant = None, ttl: timedelta = retention.DEFAULT_TTL
 ) -> DataFrame:
     """Live readings per sensor, by sensor."""
     return reports.count_by_sensor(live_readings(spark, folder, as_of, ttl))
 
 
 def purge_expired(
-    spark: SparkSession, folder: str, as_of=None, ttl=retention.DEFAULT_TTL
+    spark: SparkSession, folder: str, as_of: Instant = None, ttl: timedelta = retention.DEFAULT_TTL
 ) -> DataFrame:
     """Write the unexpired readings as a new table version; report both counts."""
     readings = _readings(spark, folder)
