@@ -150,8 +150,9 @@ def test_running_aggregate_resumes(spark, small, tmp_path, aggregate, batch):
     assert _norm(result, expected.columns) == _norm(expected, expected.columns)
 
 
-def test_registered_stream_jobs_equal_batch_jobs(spark, data_root):
-    folder = folder_of(data_root, "sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_registered_stream_jobs_equal_batch_jobs(spark, data_root, scale):
+    folder = folder_of(data_root, scale)
     cols = READINGS.fieldNames()
     assert _norm(stream_jobs.stream_ingest(spark, folder), cols) == _norm(jobs.stamp_readings(spark, folder), cols)
     lines = stream_jobs.socket_feed_ingest(spark, folder)
