@@ -76,3 +76,7 @@ def test_standing_report_aggregates_before_spreading(spark, folder):
     plan = _plan(jobs.standing_report(spark, folder))
     generate = plan.index("Generate")
     assert plan.index("partial_count") > generate
+    # The spread rows are combined where they are made: the only exchange
+    # above the spread moves panes hashed by sensor.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "REPARTITION_BY_COL" in plan

@@ -11,8 +11,9 @@ each reading is assigned the contiguous range of ticks ``[k_lo, k_hi]`` in
 which it is live. Readings with the same range are interchangeable, so they
 are first aggregated per ``(sensor, k_lo, k_hi)``; only those partial
 aggregates are then spread over their ticks (``ttl / period`` of them) and
-combined per ``(tick, sensor)``. The table is scanned once, and the spread
-happens after the data has already shrunk to one row per sensor and pane.
+combined per ``(tick, sensor)``. The table is scanned once, the spread
+happens after the data has shrunk to at most one row per sensor and tick,
+and the spread rows are combined where they are made, without a shuffle.
 """
 
 from __future__ import annotations
@@ -186,6 +187,17 @@ def _spread(panes: DataFrame) -> DataFrame:
     return panes.withColumn("k", F.explode(F.sequence("k_lo", "k_hi"))).drop("k_lo", "k_hi")
 
 
+def _spread_by_sensor(panes: DataFrame) -> DataFrame:
+    """Spread per-sensor panes over their ticks, co-located by sensor.
+
+    After pre-aggregation a sensor has at most one pane per tick however
+    many readings it sends, so hashing the panes by sensor cannot skew.
+    The per-tick aggregate that follows then needs no shuffle of its own:
+    only the panes cross the network, not their ``ttl / period`` copies.
+    """
+    return _spread(panes.repartition("sensor_id"))
+
+
 def standing_band_count(
     readings: DataFrame, ticks: Ticks, lo: float = 70.0, hi: float = 100.0
 ) -> DataFrame:
@@ -195,7 +207,7 @@ def standing_band_count(
         .groupBy("sensor_id", "k_lo", "k_hi")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    per_tick = _spread(panes).groupBy("k", "sensor_id").agg(F.sum("n").alias("n"))
+    per_tick = _spread_by_sensor(panes).groupBy("sensor_id", "k").agg(F.sum("n").alias("n"))
     return per_tick.select(ticks.instant(F.col("k")).alias("as_of"), "sensor_id", "n")
 
 
@@ -206,7 +218,9 @@ def standing_max(readings: DataFrame, ticks: Ticks) -> DataFrame:
         .groupBy("sensor_id", "k_lo", "k_hi")
         .agg(F.max("temp").alias("max_temp"))
     )
-    per_tick = _spread(panes).groupBy("k", "sensor_id").agg(F.max("max_temp").alias("max_temp"))
+    per_tick = _spread_by_sensor(panes).groupBy("sensor_id", "k").agg(
+        F.max("max_temp").alias("max_temp")
+    )
     return per_tick.select(ticks.instant(F.col("k")).alias("as_of"), "sensor_id", "max_temp")
 
 
