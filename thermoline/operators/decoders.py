@@ -130,15 +130,21 @@ def decode(df: DataFrame, fmt: str | Column, text: str = "payload") -> DataFrame
 
     json_text = F.when(_is_format(fmt, JSON), body).when(envelope, F.get(parts, 1))
     id_text = F.when(jsonish, fields["device_id"]).otherwise(F.get(parts, 0))
-    temp_text = F.when(
-        jsonish, F.regexp_replace(fields["temperature"], _QUOTED_SPECIAL, "$1")
-    ).otherwise(F.get(parts, 1))
+    raw_temp = fields["temperature"]
+    unquoted = F.when(
+        raw_temp.startswith('"'), F.regexp_replace(raw_temp, _QUOTED_SPECIAL, "$1")
+    ).otherwise(raw_temp)
+    temp_text = F.when(jsonish, unquoted).otherwise(F.get(parts, 1))
     time_text = F.when(envelope, F.replace(F.get(parts, 0), F.lit(ENVELOPE_TIME_MARKER), F.lit("")))
 
     # Each stage is computed once per row (see functions.stages): otherwise
     # the split and the JSON parse would be repeated in every expression
     # that reads them.
-    staged = evaluate_once(df, {"__parts": _split_parts(body, fmt)})
+    if isinstance(fmt, str) and fmt not in _SPLIT_PATTERNS:
+        # JSON alone has no parts to split.
+        staged = df.withColumn("__parts", F.lit(None).cast("array<string>"))
+    else:
+        staged = evaluate_once(df, {"__parts": _split_parts(body, fmt)})
     staged = evaluate_once(
         staged,
         {
