@@ -53,3 +53,13 @@ def test_ingest_command_lands_every_feed_once(spark, data_root, tmp_path):
     main(["ingest", folder, landing, "--once"])
     landed = read_landed(spark, f"{landing}/readings", READINGS)
     assert landed.count() == jobs.merge_feeds(spark, folder).count()
+
+
+def test_runner_runs_caller_sql(spark, data_root, tmp_path):
+    target = str(tmp_path / "sql")
+    statement = "SELECT count(*) AS n FROM readings r JOIN sensors s ON s.id = r.sensor_id"
+    main(["sql_query", folder_of(data_root, "sf0.001"), "--sql", statement, "--out", target])
+    readings = spark.read.parquet(folder_of(data_root, "sf0.001") + "/readings.parquet")
+    sensors = spark.read.parquet(folder_of(data_root, "sf0.001") + "/sensors.parquet")
+    expected = readings.join(sensors, readings.sensor_id == sensors.id).count()
+    assert spark.read.parquet(target).first().n == expected

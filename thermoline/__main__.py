@@ -1,11 +1,12 @@
 """Command-line runner.
 
-``python -m thermoline <job> <table folder> [--out PATH] [--as-of TIME]``
+``python -m thermoline <job> <table folder> [--out PATH] [--as-of TIME] [--sql TEXT]``
     Runs one job of :mod:`thermoline.plans.jobs` or
     :mod:`thermoline.plans.streams` over a table folder. With ``--out`` the
     result is written as Parquet; otherwise its first rows are printed.
     ``--as-of`` (ISO time, UTC when no zone is given) sets the instant of
-    the live reports. ``--list`` names every job.
+    the live reports; ``--sql`` gives ``sql_query`` its statement. ``--list``
+    names every job.
 
 ``python -m thermoline ingest <landed folder> <landing folder> [--consumer NAME] [--once]``
     Lands every topic of the message log and the line feed, each decoded by
@@ -49,6 +50,7 @@ def run_job(argv: list[str]) -> None:
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--as-of", help="instant of the live reports (ISO time)")
+    parser.add_argument("--sql", help="statement text for sql_query (tables: readings, sensors)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = available_jobs()
@@ -64,6 +66,10 @@ def run_job(argv: list[str]) -> None:
         if "as_of" not in inspect.signature(job).parameters:
             parser.error(f"{args.job} takes no --as-of")
         options["as_of"] = datetime.fromisoformat(args.as_of)
+    if args.sql:
+        if "text" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} takes no --sql")
+        options["text"] = args.sql
     spark = build_session()
     result = job(spark, args.folder, **options)
     if args.out:
