@@ -89,11 +89,16 @@ def run_ingest(argv: list[str]) -> None:
     parser.add_argument("landing", help="folder for readings, quarantine, counts and checkpoints")
     parser.add_argument("--consumer", default="all-feeds", help="consumer name (keeps its progress)")
     parser.add_argument("--once", action="store_true", help="take everything available, then stop")
+    parser.add_argument(
+        "--max-files", type=int, default=1000,
+        help="landed files per table per micro-batch, so a backlog is taken in bounded batches",
+    )
     args = parser.parse_args(argv)
     spark = build_session()
+    bound = {"max_files_per_trigger": args.max_files}
     feed = all_feeds(
-        stream_table(spark, args.landed, "messages", MESSAGES),
-        stream_table(spark, args.landed, "socket_lines", SOCKET_LINES),
+        stream_table(spark, args.landed, "messages", MESSAGES, **bound),
+        stream_table(spark, args.landed, "socket_lines", SOCKET_LINES, **bound),
     )
     query = start_feed_ingest(feed, Landing.under(args.landing), args.consumer, FEED_IDENTITY, once=args.once)
     query.awaitTermination()
