@@ -1,8 +1,8 @@
 """Streaming sources over landed data.
 
 The message broker and the line socket are not read directly. Their traffic
-lands as Parquet files (a message log partitioned or named by topic, and a
-line feed), and the streams here replay those files with a declared schema.
+lands as Parquet files (a message log with a topic column, and a line
+feed), and the streams here replay those files with a declared schema.
 A file source is replayable, so a checkpointed query that stops resumes
 exactly after its last committed micro-batch: no message is lost or read
 twice, which a live socket cannot offer.
@@ -27,12 +27,12 @@ PLANT_TOPICS = ("plant1/temp", "plant2/temp", "plant3/temp", "plant4/temp")
 
 def stream_files(
     spark: SparkSession,
-    folder: str,
+    path: str,
     schema: StructType,
     file_name: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files in ``folder`` with ``schema``.
+    """Stream the Parquet files under ``path`` (a folder or a glob) with ``schema``.
 
     ``file_name`` restricts the stream to files of that name (a glob), which
     lets one folder hold several tables side by side.
@@ -42,7 +42,7 @@ def stream_files(
         reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def stream_table(
