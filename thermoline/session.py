@@ -16,12 +16,17 @@ from pyspark.sql import SparkSession
 
 # Settings a telemetry job wants whatever the scale: adaptive execution to
 # coalesce small shuffles and split skewed partitions (one hot sensor can
-# hold a large share of all rows), and UTC so timestamps print the same way
-# on every machine.
+# hold a large share of all rows); streaming state in RocksDB, off the JVM
+# heap, so running aggregates over many sensors do not pressure executor
+# memory; UTC so timestamps print the same way on every machine; and no web
+# UI or console progress bar.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
