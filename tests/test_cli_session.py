@@ -63,3 +63,11 @@ def test_runner_runs_caller_sql(spark, data_root, tmp_path):
     sensors = spark.read.parquet(folder_of(data_root, "sf0.001") + "/sensors.parquet")
     expected = readings.join(sensors, readings.sensor_id == sensors.id).count()
     assert spark.read.parquet(target).first().n == expected
+
+
+def test_monitor_command_writes_ticks(spark, data_root, tmp_path):
+    reports = tmp_path / "reports"
+    readings = folder_of(data_root, "sf0.001") + "/readings.parquet"
+    main(["monitor", readings, str(reports), "--every", "1", "--seconds", "8"])
+    ticks = list((reports / "band_count_by_sensor").glob("batch_id=*"))
+    assert len(ticks) >= 1

@@ -14,9 +14,9 @@
     under the landing folder; one micro-batch per second until stopped, or
     everything available with ``--once``.
 
-``python -m thermoline monitor <readings table> <report folder> [--every SECONDS]``
+``python -m thermoline monitor <readings table> <report folder> [--every SECONDS] [--seconds N]``
     Writes the threshold report over the live readings at every tick until
-    stopped.
+    stopped (or for ``N`` seconds).
 """
 
 from __future__ import annotations
@@ -112,6 +112,7 @@ def run_monitor(argv: list[str]) -> None:
     parser.add_argument("readings", help="the readings table (file or folder)")
     parser.add_argument("reports", help="folder for the reports")
     parser.add_argument("--every", type=int, default=4, help="seconds between ticks")
+    parser.add_argument("--seconds", type=int, help="stop after this many seconds (default: run on)")
     args = parser.parse_args(argv)
     spark = build_session()
     query = start_monitor(
@@ -121,7 +122,11 @@ def run_monitor(argv: list[str]) -> None:
         f"{args.reports}/_checkpoint",
         interval=f"{args.every} seconds",
     )
-    query.awaitTermination()
+    if args.seconds is None:
+        query.awaitTermination()
+    else:
+        query.awaitTermination(args.seconds)
+        query.stop()
 
 
 def main(argv: list[str] | None = None) -> None:
