@@ -34,8 +34,15 @@ def data_root() -> str:
 
 
 def folder_of(data_root: str, name: str) -> str:
-    """A table folder under the test-data root: ``sf0.01``, ``odd``, ..."""
-    return os.path.join(data_root, name)
+    """A table folder under the test-data root: ``sf0.01``, ``odd``, ...
+
+    Tests of a folder that is not there are skipped, not failed: the root
+    always holds the scale folders, the odd-rows folder only sometimes.
+    """
+    folder = os.path.join(data_root, name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {name} folder under {data_root}")
+    return folder
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
