@@ -71,3 +71,12 @@ def test_monitor_command_writes_ticks(spark, data_root, tmp_path):
     main(["monitor", readings, str(reports), "--every", "1", "--seconds", "8"])
     ticks = list((reports / "band_count_by_sensor").glob("batch_id=*"))
     assert len(ticks) >= 1
+
+
+def test_sql_sees_every_table(spark, data_root):
+    statement = (
+        "SELECT (SELECT count(*) FROM messages) AS m, (SELECT count(*) FROM socket_lines) AS l, "
+        "(SELECT count(*) FROM sensor_registrations) AS r"
+    )
+    row = jobs.sql_query(spark, folder_of(data_root, "sf0.001"), statement).first()
+    assert (row.m, row.l, row.r) == (1250, 450, 100)

@@ -35,7 +35,7 @@ from thermoline.operators import (
 )
 from thermoline.operators.stamp import stamp_readings as _stamp
 from thermoline.plans.sql import BAND_REPORT, SENSOR_BAND_SUMMARY, run_sql, statement
-from thermoline.schemas import ARCHIVE, QUARANTINE, READINGS, SENSORS
+from thermoline.schemas import ARCHIVE, QUARANTINE, READINGS, SENSORS, TABLES
 from thermoline.session import run_folder
 from thermoline.sources.streams import PLANT_TOPICS
 from thermoline.sources.tables import (
@@ -280,11 +280,10 @@ def count_sensors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_query(spark: SparkSession, folder: str, text: str = SENSOR_BAND_SUMMARY) -> DataFrame:
-    """Run SQL text over the readings and sensor tables."""
-    tables = {
-        "readings": _readings(spark, folder),
-        "sensors": read_table(spark, folder, "sensors"),
-    }
+    """Run SQL text over the folder's tables, registered under their names
+    (``readings``, ``sensors``, ``messages``, ``socket_lines``,
+    ``sensor_registrations``)."""
+    tables = {name: read_table(spark, folder, name) for name in TABLES}
     return run_sql(spark, text, tables)
 
 
