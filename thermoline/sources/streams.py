@@ -29,17 +29,10 @@ def stream_files(
     spark: SparkSession,
     path: str,
     schema: StructType,
-    file_name: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files under ``path`` (a folder or a glob) with ``schema``.
-
-    ``file_name`` restricts the stream to files of that name (a glob), which
-    lets one folder hold several tables side by side.
-    """
+    """Stream the Parquet files under ``path`` (a folder or a glob) with ``schema``."""
     reader = spark.readStream.schema(schema)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
