@@ -18,9 +18,6 @@ from thermoline.operators.decoders import SPACE, TOPIC_FORMATS, decode, format_o
 
 SOCKET_SOURCE = "socket"
 
-FEED_COLUMNS = ("source", "source_id", "ts", "text", "fmt")
-
-
 def messages_feed(messages: DataFrame, topic_formats: Mapping[str, str] = TOPIC_FORMATS) -> DataFrame:
     """Message-log rows of topics with a known format, in feed shape.
 
