@@ -23,6 +23,7 @@ BATCH_JOBS = [
         "count_per_batch", "live_band_count_by_sensor", "standing_report", "standing_max_by_sensor",
         "sensor_band_summary", "unregistered_sensors", "quarantine_rate_by_source", "envelope_lateness",
         "dedupe_readings", "fault_readings_by_sensor", "busiest_sensors", "hourly_rollup",
+        "band_count_by_cell",
     )
 ]
 

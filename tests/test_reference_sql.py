@@ -43,6 +43,7 @@ CASES = [
     ("fault_readings_by_sensor", jobs.fault_readings_by_sensor, quality.FAULT_READINGS_BY_SENSOR_SQL, None),
     ("busiest_sensors", jobs.busiest_sensors, quality.BUSIEST_SENSORS_SQL, "sensor_id"),
     ("hourly_rollup", jobs.hourly_rollup, quality.HOURLY_ROLLUP_SQL, None),
+    ("band_count_by_cell", jobs.band_count_by_cell, quality.BAND_COUNT_BY_CELL_SQL, None),
 ]
 
 

@@ -123,6 +123,32 @@ def busiest_sensors(readings: DataFrame, sensors: DataFrame, top: int = TOP_SENS
     )
 
 
+def band_count_by_cell(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """In-band readings and reporting sensors per 1-degree cell of the
+    sensors' placements (``cell_lat``, ``cell_lon``: latitude and longitude
+    rounded down). Unplaced sensors (at 0, 0) and sensors without a row are
+    left out.
+
+    Readings are counted per sensor first, so the join sees one row per
+    sensor on each side, and its strategy is left to adaptive execution.
+    """
+    per_sensor = (
+        readings.where(in_band(F.col("temp")))
+        .groupBy("sensor_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    placed = sensors.where((F.col("latitude") != 0) | (F.col("longitude") != 0)).select(
+        F.col("id").alias("sensor_id"),
+        F.floor("latitude").alias("cell_lat"),
+        F.floor("longitude").alias("cell_lon"),
+    )
+    return (
+        per_sensor.join(placed, "sensor_id")
+        .groupBy("cell_lat", "cell_lon")
+        .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("sensors"))
+    )
+
+
 def hourly_rollup(readings: DataFrame) -> DataFrame:
     """Per sensor and epoch-aligned hour: reading count, lowest and highest
     temperature (NaN ranks highest). Hours without readings are absent.
@@ -178,3 +204,12 @@ SELECT sensor_id, date_trunc('hour', ts) AS hour_start, count(*) AS n,
        min(temp) AS min_temp, max(temp) AS max_temp
 FROM readings GROUP BY sensor_id, date_trunc('hour', ts)
 """
+
+BAND_COUNT_BY_CELL_SQL = """
+SELECT CAST(floor(s.latitude) AS BIGINT) AS cell_lat, CAST(floor(s.longitude) AS BIGINT) AS cell_lon,
+       CAST(sum(r.n) AS BIGINT) AS n, count(*) AS sensors
+FROM (SELECT sensor_id, count(*) AS n FROM readings WHERE temp > 70 AND temp < 100 GROUP BY sensor_id) r
+JOIN sensors s ON s.id = r.sensor_id
+WHERE s.latitude <> 0 OR s.longitude <> 0
+GROUP BY 1, 2
+"""

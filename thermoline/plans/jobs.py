@@ -496,3 +496,8 @@ def busiest_sensors(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Reading count and extremes per sensor and hour."""
     return quality.hourly_rollup(_readings(spark, folder))
+
+
+def band_count_by_cell(spark: SparkSession, folder: str) -> DataFrame:
+    """In-band readings and reporting sensors per 1-degree placement cell."""
+    return quality.band_count_by_cell(_readings(spark, folder), read_table(spark, folder, "sensors"))
