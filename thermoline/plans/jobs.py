@@ -39,6 +39,7 @@ from thermoline.schemas import ARCHIVE, QUARANTINE, READINGS, SENSORS, TABLES
 from thermoline.session import run_folder
 from thermoline.sources.streams import PLANT_TOPICS
 from thermoline.sources.tables import (
+    WRITE_OPTIONS,
     read_path,
     read_readings,
     read_table,
@@ -60,7 +61,8 @@ def _write(spark: SparkSession, df: DataFrame, job: str, schema: StructType) ->
     """
     path = run_folder(spark, job)
     written = Observation(job)
-    df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    observed = df.observe(written, F.count(F.lit(1)).alias("rows"))
+    observed.write.options(**WRITE_OPTIONS).parquet(path)
     log.info("%s: wrote %d rows to %s", job, written.get["rows"], path)
     return read_path(spark, path, schema)
 

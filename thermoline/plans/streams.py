@@ -38,7 +38,7 @@ from thermoline.session import run_folder
 from thermoline.sources.streams import PLANT_TOPICS, source_lines as _source_lines
 from thermoline.sources.streams import source_topic as _source_topic
 from thermoline.sources.streams import stream_readings, stream_table
-from thermoline.sources.tables import read_table
+from thermoline.sources.tables import read_table, write_readings_version
 from thermoline.streaming import aggregates, ingest, monitor
 from thermoline.streaming.ingest import Landing
 from thermoline.streaming.sinks import read_landed, read_latest
@@ -184,7 +184,7 @@ def envelope_ingest(spark: SparkSession, folder: str) -> DataFrame:
     _await(ingest.start_envelope_ingest(messages, landing, "envelopes", once=True))
     log = read_landed(spark, landing.upserts, UPSERT_LOG)
     upserted = keyed.upsert(read_table(spark, folder, "readings"), log, seq="seq")
-    upserted.write.parquet(f"{landing.readings}-upserted")
+    write_readings_version(upserted, f"{landing.readings}-upserted")
     return read_landed(spark, landing.events, ENRICHED_EVENTS)
 
 

@@ -73,6 +73,11 @@ def spread_for_parsing(df: DataFrame, max_spread: int = MAX_SPREAD) -> DataFrame
     return df.repartition(target)
 
 
+# Parquet options for every table this library writes: zstd compresses JSON
+# text and repeated ids noticeably better than the default codec, at a
+# similar read speed.
+WRITE_OPTIONS = {"compression": "zstd"}
+
 # Readings versions written by this library are laid out for time-range reads.
 HOUR = "hour"
 
@@ -96,9 +101,9 @@ def write_readings_version(df: DataFrame, path: str, files_per_task: int | None
         laid_out = laid_out.repartitionByRange(files_per_task, HOUR, "sensor_id", "ts")
     else:
         laid_out = laid_out.repartitionByRange(HOUR, "sensor_id", "ts")
-    laid_out.sortWithinPartitions(HOUR, "sensor_id", "ts").write.partitionBy(HOUR).mode(
-        "errorifexists"
-    ).parquet(path)
+    laid_out.sortWithinPartitions(HOUR, "sensor_id", "ts").write.options(
+        **WRITE_OPTIONS
+    ).partitionBy(HOUR).mode("errorifexists").parquet(path)
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from thermoline.schemas import READINGS
-from thermoline.sources.tables import read_readings, write_readings_version
+from thermoline.sources.tables import WRITE_OPTIONS, read_readings, write_readings_version
 
 
 def batch_folder(table: str, batch_id: int, consumer: str | None = None) -> str:
@@ -43,7 +43,7 @@ def write_batch(
     ``partition_by`` names a column to lay the batch out by inside its
     folder (readings use ``hour``, so live reads prune by hour at once).
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.options(**WRITE_OPTIONS).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(batch_folder(table, batch_id, consumer))
@@ -56,7 +56,7 @@ def read_landed(spark: SparkSession, table: str, schema: StructType) -> DataFram
 
 def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
     """Write the complete result of one epoch into its own folder."""
-    df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+    df.write.options(**WRITE_OPTIONS).mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
 
 _EPOCH_FOLDER = re.compile(r"/epoch=(\d+)/")
