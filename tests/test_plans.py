@@ -81,3 +81,10 @@ def test_standing_report_aggregates_before_spreading(spark, folder):
     # above the spread moves panes hashed by sensor.
     assert plan.count("Exchange hashpartitioning") == 2
     assert "REPARTITION_BY_COL" in plan
+
+
+@pytest.mark.parametrize("name", ["preview", "preview_readings"])
+def test_top_rows_are_picked_per_task(spark, folder, name):
+    plan = _plan(getattr(jobs, name)(spark, folder))
+    assert "TakeOrderedAndProject" in plan
+    assert "rangepartitioning" not in plan
