@@ -290,3 +290,24 @@ def test_landed_readings_prune_by_hour(spark, small, tmp_path):
     assert "PartitionFilters" in live._jdf.queryExecution().executedPlan().toString()
     cols = READINGS.fieldNames()
     assert _norm(live, cols) == _norm(live_readings(read_landed(spark, landing.readings, READINGS), as_of), cols)
+
+
+def test_empty_input_lands_an_empty_table(spark, tmp_path):
+    staged = tmp_path / "in"
+    staged.mkdir()
+    landing = Landing.under(str(tmp_path / "out"))
+    _topic_ingest(spark, staged, landing, "idle")
+    assert read_landed(spark, landing.readings, READINGS).count() == 0
+
+
+def test_running_aggregate_over_nothing_is_empty(spark, tmp_path):
+    staged = tmp_path / "in"
+    staged.mkdir()
+    sink, checkpoint = str(tmp_path / "result"), str(tmp_path / "checkpoint")
+    q = aggregates.start_running_aggregate(
+        stream_readings(spark, str(staged)), aggregates.band_count, sink, checkpoint, once=True
+    )
+    q.awaitTermination()
+    from thermoline.schemas import BAND_COUNTS
+
+    assert read_latest(spark, sink, BAND_COUNTS).count() == 0

@@ -269,3 +269,12 @@ def test_upsert_hours_rewrites_only_touched_hours(spark, data_root, tmp_path):
     untouched = table.where(~F.col(HOUR).isin(hours)).select("sensor_id", "ts", "uuid", "temp")
     combined = untouched.unionByName(changed)
     assert _rows(combined) == _rows(keyed.upsert(spread, new))
+
+
+def test_purge_when_everything_expired(spark, tmp_path):
+    df = spark.createDataFrame([(1, _at(0), "a", 80.0), (2, _at(1), "b", 81.0)], READING)
+    result = retention.purge_expired(df, str(tmp_path / "kept"), _at(600))
+    assert (result.kept, result.purged) == (0, 2)
+    from thermoline.sources.tables import read_readings
+
+    assert read_readings(spark, result.path).count() == 0

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from thermoline.functions.identity import floor_div
 from thermoline.operators.reports import in_band
 from thermoline.schemas import READING_COLUMNS
-from thermoline.sources.tables import HOUR, write_readings_version
+from thermoline.sources.tables import HOUR, read_readings, write_readings_version
 
 # Retention time of the live table, and the monitor's tick period and first
 # tick offset.
@@ -120,7 +120,7 @@ def purge_expired(
         keep = keep & (F.col(HOUR) >= cutoff_us // 3_600_000_000)
     rows = readings.count()
     write_readings_version(readings.where(keep).select(*READING_COLUMNS), dest)
-    kept = spark.read.parquet(dest).count()
+    kept = read_readings(spark, dest).count()
     return PurgeResult(kept=kept, purged=rows - kept, path=dest)
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -50,8 +51,17 @@ def write_batch(
 
 
 def read_landed(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """All committed batches of a landed table, with the declared columns only."""
-    return spark.read.schema(schema).parquet(table).select(*[f.name for f in schema.fields])
+    """All committed batches of a landed table, with the declared columns only.
+
+    A table no batch has written to yet reads as empty.
+    """
+    try:
+        landed = spark.read.schema(schema).parquet(table)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], schema)
+    return landed.select(*[f.name for f in schema.fields])
 
 
 def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
@@ -68,7 +78,7 @@ def read_latest(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     The newest epoch is found from the folder names of the file listing, so
     no file of an older epoch is opened.
     """
-    files = spark.read.schema(schema).parquet(path).inputFiles()
+    files = read_landed(spark, path, schema).inputFiles()
     epochs = [int(m.group(1)) for f in files if (m := _EPOCH_FOLDER.search(f))]
     if not epochs:
         return spark.createDataFrame([], schema)
