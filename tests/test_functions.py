@@ -1,10 +1,12 @@
-"""Property tests of the number parsers and time helpers against plain
-Python: each example is a whole batch of generated texts checked in one
-Spark job."""
+"""Property tests against plain Python: the number parsers, integer
+division, and keyed writes. Each example is a whole batch of generated
+inputs checked in one Spark job."""
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from datetime import datetime, timezone
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -14,6 +16,7 @@ from tests import reference_decoder as ref
 from thermoline.functions.identity import floor_div, trunc_div
 from thermoline.functions.keys import bucket_start
 from thermoline.functions.numbers import parse_float32, parse_int32, parse_int64
+from thermoline.operators import keyed
 
 PIECES = ["0", "1", "7", "9", "00", "42", "2147483647", "2147483648", "-", "+", ".", "e", "E",
           "-5", "f", "F", "d", "D", "NaN", "Infinity", "inf", " ", "\r", "\t", "x", "0x1p3", "1_0"]
@@ -61,3 +64,57 @@ def test_integer_division_is_exact(spark, values):
         quotient = abs(r.v) // 30000 * (1 if r.v >= 0 else -1)
         assert r.trunc == quotient
         assert r.bucket == quotient * 30000
+
+
+# Generated readings for keyed writes: few sensors and seconds so keys collide,
+# repeated rows, and ties on the sequence.
+_BASE_US = 1_772_438_400_000_000
+_reading = st.tuples(
+    st.integers(1, 3),                      # sensor
+    st.integers(0, 3_999),                  # ms offset: 4 seconds, so keys collide
+    st.sampled_from(["a", "b", "c", "d"]),  # uuid
+    st.sampled_from([71.0, 95.0, float("nan")]),
+)
+
+
+def _second_of(offset_ms):
+    return (_BASE_US + offset_ms * 1000) // 1_000_000
+
+
+@RUN
+@given(st.lists(_reading, max_size=12), st.lists(st.tuples(_reading, st.integers(1, 4)), min_size=1, max_size=12))
+def test_keyed_writes_match_brute_force(spark, existing, new):
+    def ts(offset_ms):
+        return datetime.fromtimestamp((_BASE_US + offset_ms * 1000) / 1e6, tz=timezone.utc)
+
+    old_df = spark.createDataFrame(
+        [(s, ts(o), u, t) for s, o, u, t in existing], "sensor_id bigint, ts timestamp, uuid string, temp float"
+    )
+    new_df = spark.createDataFrame(
+        [(s, ts(o), u, t, q) for (s, o, u, t), q in new],
+        "sensor_id bigint, ts timestamp, uuid string, temp float, seq bigint",
+    )
+    taken = {(s, _second_of(o)) for s, o, _, _ in existing}
+    first, last = {}, {}
+    for (s, o, u, t), q in new:
+        key = (s, _second_of(o))
+        # Among rows equal in (seq, ts) any may win; the tests below only
+        # compare what does not depend on that choice.
+        if key not in first or (q, o) < first[key][0]:
+            first[key] = ((q, o), (s, o))
+        if key not in last or (q, o) > last[key][0]:
+            last[key] = ((q, o), (s, o))
+
+    def keys(rows):
+        return Counter((r.sensor_id, int(r.ts.timestamp() * 1000) - _BASE_US // 1000) for r in rows)
+
+    inserted = keys(keyed.insert_if_absent(old_df, new_df).collect())
+    want_insert = Counter((s, o) for s, o, _, _ in existing) + Counter(
+        row for k, (_, row) in first.items() if k not in taken
+    )
+    assert inserted == want_insert
+    upserted = keys(keyed.upsert(old_df, new_df).collect())
+    want_upsert = Counter((s, o) for s, o, _, _ in existing if (s, _second_of(o)) not in last) + Counter(
+        row for _, row in last.values()
+    )
+    assert upserted == want_upsert
