@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+import time
 
 import duckdb
 import pandas as pd
@@ -15,6 +16,11 @@ from thermoline.session import build_session
 
 TABLE_NAMES = ("readings", "messages", "socket_lines", "sensors", "sensor_registrations")
 
+# PySpark hands timestamps to Python as naive local times; the tests compare
+# them with UTC instants, so the test process runs in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def spark():

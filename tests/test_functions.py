@@ -16,7 +16,7 @@ from tests import reference_decoder as ref
 from thermoline.functions.identity import floor_div, trunc_div
 from thermoline.functions.keys import bucket_start
 from thermoline.functions.numbers import parse_float32, parse_int32, parse_int64
-from thermoline.operators import keyed
+from thermoline.operators import keyed, retention
 
 PIECES = ["0", "1", "7", "9", "00", "42", "2147483647", "2147483648", "-", "+", ".", "e", "E",
           "-5", "f", "F", "d", "D", "NaN", "Infinity", "inf", " ", "\r", "\t", "x", "0x1p3", "1_0"]
@@ -118,3 +118,38 @@ def test_keyed_writes_match_brute_force(spark, existing, new):
         row for _, row in last.values()
     )
     assert upserted == want_upsert
+
+
+# Offsets in ms chosen to land on tick and expiry boundaries as well as between them.
+_offsets = st.one_of(
+    st.integers(0, 120_000), st.sampled_from([0, 1_000, 4_000, 5_000, 60_000, 61_000, 64_999, 65_000])
+)
+
+
+@RUN
+@given(st.lists(st.tuples(st.integers(1, 2), _offsets, st.sampled_from([80.0, 50.0, 100.0])), min_size=1, max_size=15))
+def test_standing_ticks_match_direct_evaluation(spark, rows):
+    def ts(offset_ms):
+        return datetime.fromtimestamp((_BASE_US + offset_ms * 1000) / 1e6, tz=timezone.utc)
+
+    df = spark.createDataFrame(
+        [(s, ts(o), str(i), t) for i, (s, o, t) in enumerate(rows)],
+        "sensor_id bigint, ts timestamp, uuid string, temp float",
+    )
+    t0, t1 = min(o for _, o, _ in rows), max(o for _, o, _ in rows)
+    ticks, k = [], 0
+    while True:
+        ticks.append(t0 + 1_000 + 4_000 * k)
+        if ticks[-1] >= t1:
+            break
+        k += 1
+    want = Counter()
+    for as_of in ticks:
+        for s, o, t in rows:
+            if as_of - 60_000 < o <= as_of and 70 < t < 100:
+                want[(as_of, s)] += 1
+    plan = retention.plan_ticks(df)
+    got = Counter()
+    for r in retention.standing_band_count(df, plan).collect():
+        got[(int(r.as_of.timestamp() * 1000) - _BASE_US // 1000, r.sensor_id)] += r.n
+    assert got == want
