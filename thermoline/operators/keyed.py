@@ -17,6 +17,10 @@ in the anti-join. The span predicate is a literal range on ``ts``, so it
 reaches the Parquet scan and skips row groups outside it. Whether the
 remaining join broadcasts is left to adaptive execution, which measures the
 sides at run time.
+
+The new rows are read more than once (for their span, then for the
+winners); when they come from an expensive plan such as decoding, persist
+them first, as the jobs in ``thermoline.plans.jobs`` do.
 """
 
 from __future__ import annotations
