@@ -311,3 +311,15 @@ def test_running_aggregate_over_nothing_is_empty(spark, tmp_path):
     from thermoline.schemas import BAND_COUNTS
 
     assert read_latest(spark, sink, BAND_COUNTS).count() == 0
+
+
+def test_envelope_batches_are_counted(spark, small, tmp_path):
+    staged = tmp_path / "in"
+    _stage(small, "messages", staged, parts=2)
+    landing = Landing.under(str(tmp_path / "out"))
+    stream = source_topic(spark, str(staged), ["edge/envelope"], max_files_per_trigger=1)
+    query = ingest.start_envelope_ingest(stream, landing, "envelopes", once=True)
+    query.awaitTermination()
+    counts = spark.read.parquet(landing.batch_counts)
+    assert counts.count() == 2
+    assert counts.agg(F.sum("decoded")).first()[0] == jobs.decode_envelope(spark, small).count()

@@ -224,8 +224,9 @@ def start_envelope_ingest(
     """Decode, bucket, key and enrich envelopes; log new readings for upsert.
 
     Per batch: the enriched events go to ``landing.events``, failing rows to
-    the quarantine, and the stamped readings with ``seq`` (the message id) to
-    the upsert log ``landing.upserts``. The upserted readings table is the
+    the quarantine, the stamped readings with ``seq`` (the message id) to
+    the upsert log ``landing.upserts``, and the decoded count to the batch
+    counts. The upserted readings table is the
     base table with the log applied by
     :func:`thermoline.operators.keyed.upsert`: writes stay proportional to
     the batch, and the newest message wins whatever the batch boundaries.
@@ -239,7 +240,8 @@ def start_envelope_ingest(
                 "message_id", "arrival_ts", "sensor_id", "temp", "event_topic", "event_ms",
                 "bucket_ms", "bucket_end_ms", "record_key", "group_key", "doc",
             )
-            write_batch(events, landing.events, batch_id, consumer)
+            seen = Observation(f"enriched-{consumer}-{batch_id}")
+            write_batch(events.observe(seen, F.count(F.lit(1)).alias("n")), landing.events, batch_id, consumer)
             rejects = decoded_batch.where(F.col("reason").isNotNull()).select(
                 F.col("topic").alias("source"),
                 F.col("message_id").alias("source_id"),
@@ -251,6 +253,7 @@ def start_envelope_ingest(
                 good.withColumn("seq", F.col("message_id")), extra=("seq",)
             )
             write_batch(stamped, landing.upserts, batch_id, consumer)
+            _record_count(batch, landing, batch_id, consumer, seen.get["n"])
         finally:
             decoded_batch.unpersist()
 
