@@ -241,7 +241,8 @@ def start_envelope_ingest(
                 "bucket_ms", "bucket_end_ms", "record_key", "group_key", "doc",
             )
             seen = Observation(f"enriched-{consumer}-{batch_id}")
-            write_batch(events.observe(seen, F.count(F.lit(1)).alias("n")), landing.events, batch_id, consumer)
+            counted = events.observe(seen, F.count(F.lit(1)).alias("n"))
+            write_batch(counted, landing.events, batch_id, consumer)
             rejects = decoded_batch.where(F.col("reason").isNotNull()).select(
                 F.col("topic").alias("source"),
                 F.col("message_id").alias("source_id"),
