@@ -7,8 +7,10 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from datetime import datetime, timezone
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -323,3 +325,40 @@ def test_envelope_batches_are_counted(spark, small, tmp_path):
     counts = spark.read.parquet(landing.batch_counts)
     assert counts.count() == 2
     assert counts.agg(F.sum("decoded")).first()[0] == jobs.decode_envelope(spark, small).count()
+
+
+def test_files_of_one_two_three_with_a_failure_after_the_second(spark, tmp_path):
+    staged = tmp_path / "in"
+    staged.mkdir()
+    base = datetime(2026, 3, 2, 8, 0, tzinfo=timezone.utc)
+
+    def land(index, count, first_id):
+        # Made-up plant messages for the test.
+        ids = list(range(first_id, first_id + count))
+        table = pa.table({
+            "message_id": pa.array(ids, pa.int64()),
+            "topic": pa.array(["plant1/temp"] * count),
+            "arrival_ts": pa.array([base.replace(second=i) for i in ids], pa.timestamp("us", tz="UTC")),
+            "payload": pa.array([f'{{"device_id":{i},"temperature":{70 + i}}}' for i in ids]),
+        })
+        path = staged / f"messages-{index}.parquet"
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + index, 1_700_000_000 + index))
+
+    landing = Landing.under(str(tmp_path / "out"))
+    land(0, 1, 1)
+    land(1, 2, 2)
+    _topic_ingest(spark, staged, landing, "c")
+    # The second batch wrote its output, then the job failed before committing it.
+    commits = sorted(Path(landing.checkpoint("c"), "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    commits[-1].unlink()
+    sidecar = commits[-1].with_name(f".{commits[-1].name}.crc")
+    if sidecar.exists():
+        sidecar.unlink()
+    land(2, 3, 4)
+    _topic_ingest(spark, staged, landing, "c")
+    landed = read_landed(spark, landing.readings, READINGS)
+    assert landed.count() == 6
+    assert sorted(r.sensor_id for r in landed.collect()) == [1, 2, 3, 4, 5, 6]
+    counts = spark.read.parquet(landing.batch_counts).orderBy("batch").collect()
+    assert [r.decoded for r in counts] == [1, 2, 3]
