@@ -9,6 +9,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests import reference_decoder as ref
 from tests.conftest import folder_of
@@ -243,3 +244,17 @@ def test_decoded_columns_replace_input_columns(spark):
     df = spark.createDataFrame([("17,72.5", 1.0, "stale")], "payload string, temp double, reason string")
     row = decoders.decode(df, decoders.CSV).first()
     assert (row.sensor_id, row.temp, row.reason) == (17, 72.5, None)
+
+
+def test_same_reading_on_two_feeds_is_kept_twice(spark):
+    # Made-up messages: one reading sent on two plant topics and as a line.
+    messages = spark.createDataFrame(
+        [(1, "plant1/temp", '{"device_id":7,"temperature":80}'), (2, "plant2/temp", '{"device_id":7,"temperature":80}')],
+        "message_id bigint, topic string, payload string",
+    ).withColumn("arrival_ts", F.current_timestamp())
+    lines = spark.createDataFrame([(1, "7 80")], "line_id bigint, line string").withColumn(
+        "received_ts", F.current_timestamp()
+    )
+    merged = feeds.merge_feeds(messages, lines).collect()
+    assert sorted(r.source for r in merged) == ["plant1/temp", "plant2/temp", "socket"]
+    assert {(r.sensor_id, r.temp) for r in merged} == {(7, 80.0)}
