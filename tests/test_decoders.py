@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests import reference_decoder as ref
 from tests.conftest import folder_of
 from thermoline.operators import decoders, feeds
+from thermoline.operators.archive import archive_documents
 from thermoline.plans import jobs
 from thermoline.sources.tables import read_table
 
@@ -258,3 +259,14 @@ def test_same_reading_on_two_feeds_is_kept_twice(spark):
     merged = feeds.merge_feeds(messages, lines).collect()
     assert sorted(r.source for r in merged) == ["plant1/temp", "plant2/temp", "socket"]
     assert {(r.sensor_id, r.temp) for r in merged} == {(7, 80.0)}
+
+
+def test_archive_keeps_every_json_object_even_undecodable(spark):
+    json_vectors = [v for v in VECTORS if v[0] == "json"]
+    df = spark.createDataFrame(
+        [(i, "plant1/temp", text) for i, (_, text, *_) in enumerate(json_vectors)],
+        "message_id bigint, topic string, payload string",
+    ).withColumn("arrival_ts", F.current_timestamp())
+    archived = {r.message_id for r in archive_documents(df).collect()}
+    objects = {i for i, (_, _, *expected) in enumerate(json_vectors) if expected != ["bad_json"]}
+    assert archived == objects
