@@ -14,8 +14,11 @@ from thermoline.functions.documents import (
     JSON_READ_OPTIONS,
     dedupe_keys_last_wins,
     json_object,
+    object_shaped,
     object_text,
+    with_fields,
 )
+from thermoline.functions.stages import evaluate_once
 
 __all__ = [
     "parse_float32",
@@ -32,5 +35,8 @@ __all__ = [
     "JSON_READ_OPTIONS",
     "dedupe_keys_last_wins",
     "json_object",
+    "object_shaped",
     "object_text",
+    "with_fields",
+    "evaluate_once",
 ]
