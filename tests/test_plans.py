@@ -88,3 +88,10 @@ def test_top_rows_are_picked_per_task(spark, folder, name):
     plan = _plan(getattr(jobs, name)(spark, folder))
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan
+
+
+def test_redeliveries_collapse_before_each_shuffle(spark, folder):
+    plan = _plan(jobs.dedupe_redeliveries(spark, folder))
+    first = plan.index("Exchange hashpartitioning(message_id#")
+    assert "partial_min" in plan[first:]
+    assert "partial_count(distinct" in plan
