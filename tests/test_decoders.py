@@ -270,3 +270,9 @@ def test_archive_keeps_every_json_object_even_undecodable(spark):
     archived = {r.message_id for r in archive_documents(df).collect()}
     objects = {i for i, (_, _, *expected) in enumerate(json_vectors) if expected != ["bad_json"]}
     assert archived == objects
+
+
+def test_unknown_topic_format_is_refused(spark):
+    messages = spark.createDataFrame([], "message_id bigint, topic string, arrival_ts timestamp, payload string")
+    with pytest.raises(ValueError, match="unknown formats"):
+        feeds.messages_feed(messages, {"plant1/temp": "xml"})

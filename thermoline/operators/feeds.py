@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoline.operators.decoders import SPACE, TOPIC_FORMATS, decode, format_of_topic
+from thermoline.operators.decoders import FORMATS, SPACE, TOPIC_FORMATS, decode, format_of_topic
 
 SOCKET_SOURCE = "socket"
 
@@ -24,6 +24,9 @@ def messages_feed(messages: DataFrame, topic_formats: Mapping[str, str] = TOPIC_
     Rows of other topics (such as gateway heartbeats) are left out; the
     topic predicate reaches the Parquet scan.
     """
+    unknown = sorted(set(topic_formats.values()) - set(FORMATS))
+    if unknown:
+        raise ValueError(f"unknown formats {unknown}; expected some of {FORMATS}")
     return messages.where(F.col("topic").isin(*topic_formats)).select(
         F.col("topic").alias("source"),
         F.col("message_id").alias("source_id"),
