@@ -278,3 +278,18 @@ def test_purge_when_everything_expired(spark, tmp_path):
     from thermoline.sources.tables import read_readings
 
     assert read_readings(spark, result.path).count() == 0
+
+
+def test_bad_periods_are_refused(spark):
+    from datetime import timedelta as span
+
+    from thermoline.functions.keys import bucket_start
+    from thermoline.operators.reports import window_start
+
+    empty = spark.createDataFrame([], READING)
+    with pytest.raises(ValueError):
+        retention.plan_ticks(empty, period=span(0))
+    with pytest.raises(ValueError):
+        window_start(F.col("ts"), 0)
+    with pytest.raises(ValueError):
+        bucket_start(F.col("ts"), 0)

@@ -18,6 +18,8 @@ BUCKET_WIDTH_MS = 30_000
 
 def bucket_start(event_ms: Column, width_ms: int = BUCKET_WIDTH_MS) -> Column:
     """Start of the bucket holding ``event_ms``: quotient truncated toward zero."""
+    if width_ms <= 0:
+        raise ValueError("a bucket must be at least one millisecond wide")
     return trunc_div(event_ms, width_ms) * F.lit(width_ms)
 
 

@@ -108,6 +108,8 @@ def preview_readings(readings: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame
 
 def window_start(ts: Column, seconds: int = 1) -> Column:
     """Start of the epoch-aligned window of ``seconds`` holding ``ts``."""
+    if seconds <= 0:
+        raise ValueError("a window must last at least one second")
     width = seconds * 1_000_000
     return F.timestamp_micros(floor_div(F.unix_micros(ts), width) * F.lit(width))
 

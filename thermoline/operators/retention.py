@@ -150,12 +150,14 @@ def plan_ticks(
 ) -> Ticks | None:
     """Ticks from ``t0 + offset`` (t0: earliest ts) up to and including the
     first tick at or after the latest ts. None for an empty table."""
+    p = span_micros(period)
+    if p <= 0 or span_micros(ttl) < 0:
+        raise ValueError("the tick period must be positive and the retention time not negative")
     row = readings.agg(
         F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")
     ).first()
     if row is None or row["lo"] is None:
         return None
-    p = span_micros(period)
     first = row["lo"] + span_micros(offset)
     last = max(0, -((first - row["hi"]) // p))
     return Ticks(first=first, period=p, last=last, ttl=span_micros(ttl))
