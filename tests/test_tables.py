@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import folder_of
+from thermoline.functions.keys import bucket_start
 from thermoline.operators import keyed, retention
+from thermoline.operators.reports import window_start
 from thermoline.plans import jobs
 from thermoline.sources.tables import read_table
 
@@ -281,14 +283,9 @@ def test_purge_when_everything_expired(spark, tmp_path):
 
 
 def test_bad_periods_are_refused(spark):
-    from datetime import timedelta as span
-
-    from thermoline.functions.keys import bucket_start
-    from thermoline.operators.reports import window_start
-
     empty = spark.createDataFrame([], READING)
     with pytest.raises(ValueError):
-        retention.plan_ticks(empty, period=span(0))
+        retention.plan_ticks(empty, period=timedelta(0))
     with pytest.raises(ValueError):
         window_start(F.col("ts"), 0)
     with pytest.raises(ValueError):
