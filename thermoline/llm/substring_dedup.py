@@ -25,6 +25,7 @@ An empty table gives an empty result; other columns are left alone.
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -38,6 +39,7 @@ from thermoline.llm.batches import pieces, prefix_sums, split_words, window_hash
 from thermoline.llm.tables import read, stored
 
 MIN_WORDS = 50
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 BUCKET_BYTES = 32 << 20  # text whose windows one task compares at a time
 DOCUMENTS_PER_REFERENCE = 2000  # streamed through one copy of an automaton
 
@@ -264,3 +266,30 @@ def summarise_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, how many go, and a digest of those that stay."""
     documents = with_spans(read(spark, folder, "documents").select("doc_id", "text"))
     return documents.mapInArrow(_summary, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+
+
+def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``documents`` without the repeated words; all else of a text stays.
+
+    The white space behind a removed word goes with it. A document that is
+    repeated as a whole keeps its row, with an empty text.
+    """
+    spans = repeated_spans(documents, min_words).select(F.col("doc_id").alias("__spans_of"), F.col("spans").alias("__spans"))
+    joined = documents.join(spans, F.col("doc_id") == F.col("__spans_of"), "left").select(*[f"`{c}`" for c in documents.columns], "__spans")
+    names, text_at = documents.columns, documents.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = batch.columns
+            texts = columns[text_at].to_pylist()
+            for i, spans in enumerate(columns[-1].to_pylist()):
+                if spans and texts[i]:
+                    body = texts[i].encode()
+                    starts = [m.start() for m in _WORD.finditer(body)] + [len(body)]
+                    stays = _kept(starts[:-1], body, spans)
+                    parts = [body[a:b] for a, b, stay in zip(starts, starts[1:], stays) if stay]
+                    texts[i] = (body[: starts[0]] + b"".join(parts)).decode()
+            columns[text_at] = pa.array(texts, columns[text_at].type)
+            yield pa.RecordBatch.from_arrays(columns[:-1], names)
+
+    return joined.mapInArrow(run, documents.schema)
