@@ -232,9 +232,12 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
 
 
 def keep_first(documents: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
-    first = find_near_duplicates(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi")
+    """One document of each group of near duplicates, with all its columns.
+
+    Rows without a ``doc_id`` stay, and so do rows that repeat the kept one.
+    """
+    later = find_near_duplicates(documents).where("doc_id != component_id").select("doc_id").distinct()
+    return documents.join(later, "doc_id", "left_anti").select(*[f"`{c}`" for c in documents.columns])
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
