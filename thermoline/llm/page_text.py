@@ -2,7 +2,7 @@
 
 Pages of one site share their frame: menus, notices, footers. Pages are
 sorted by host and URL path, and each is paired with the neighbour on the
-same host whose path agrees with its own for longest. The text lines of both
+same host whose path agrees with its own for longest, or with both. The text lines of both
 are aligned by a longest common subsequence, and lines that both have are
 deleted as frame.
 
@@ -167,11 +167,13 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[Line], partner: list[Line]) -> str:
-    """A page's lines without those that its partner has as well."""
+def main_text(lines: list[Line], partners: list[list[Line]]) -> str:
+    """A page's lines without those that a partner has as well."""
     frame = [i for i, line in enumerate(lines) if not line.main]
-    shared = common_lines([lines[i].text for i in frame], [line.text for line in partner if not line.main])
-    gone = {frame[i] for i in shared}
+    gone: set[int] = set()
+    for partner in partners:
+        shared = common_lines([lines[i].text for i in frame], [line.text for line in partner if not line.main])
+        gone |= {frame[i] for i in shared}
     kept = [line for i, line in enumerate(lines) if i not in gone]
     if any(line.main for line in lines):
         kept = [line for line in kept if line.main]
@@ -186,11 +188,11 @@ class _Page(NamedTuple):
     lines: list[Line]
 
 
-def _partner(page: _Page, *neighbours: _Page | None) -> list[Line]:
-    """Lines of the neighbour on the host with the nearest path, if any."""
+def _partners(page: _Page, *neighbours: _Page | None) -> list[list[Line]]:
+    """Lines of the neighbour on the host with the nearest path, or of both."""
     near = [n for n in neighbours if n and n.host == page.host and (n.path != page.path or n.lines != page.lines)]
-    best = max(near, key=lambda n: len(os.path.commonprefix([n.path, page.path])), default=None)
-    return best.lines if best else []
+    shared = [len(os.path.commonprefix([n.path, page.path])) for n in near]
+    return [n.lines for n, length in zip(near, shared) if length == max(shared)]
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +206,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     before = page = None
     for after in pages():
         if page:
-            text = main_text(page.lines, _partner(page, before, after))
+            text = main_text(page.lines, _partners(page, before, after))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([page.page_id], pa.int64()), pa.array([page.url], pa.string()), pa.array([text], pa.string())],
                 ["page_id", "url", "text"],

@@ -55,7 +55,7 @@ def channels(text: bytes) -> Iterator[np.ndarray]:
         before = data[max(0, start - reach) : start]
         wide = np.concatenate([np.zeros(reach - len(before), np.uint8), before, own])
         step = np.arange(len(own)) // STEP
-        n = len(own) // STEP + 1
+        n = max(1, -(-len(own) // STEP))
         pair = (own.astype(np.int64) * 31 + wide[reach - 1 : -1].astype(np.int64) * 17) % PAIRS
         parts = [np.bincount(step * 256 + own, minlength=n * 256).reshape(n, 256)]
         parts.append(np.bincount(step * PAIRS + pair, minlength=n * PAIRS).reshape(n, PAIRS))
