@@ -209,9 +209,8 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the rules keep, unchanged, with all their columns."""
-    measured = measure(documents)
-    narrow = measure(documents.select("doc_id", "lang", "text"))
-    cutoffs = stored(calibrate(narrow, labels), "quality-cutoffs")
+    measured = stored(measure(documents), "measured-documents")
+    cutoffs = stored(calibrate(measured, labels), "quality-cutoffs")
     return judge(measured, cutoffs).where("kept").select("document.*")
 
 
