@@ -64,9 +64,9 @@ def envelope_lateness(envelopes: DataFrame) -> DataFrame:
     bucket after their event time, and the largest delay in milliseconds.
 
     Delay is arrival minus event time; events from clocks running ahead give
-    negative delays.
+    negative delays. A delay beyond 64 bits counts as the largest number.
     """
-    delay = epoch_ms(F.col("arrival_ts")) - F.col("event_ms")
+    delay = F.coalesce(F.try_subtract(epoch_ms(F.col("arrival_ts")), F.col("event_ms")), F.lit(2**63 - 1))
     return (
         envelopes.withColumn("delay_ms", delay)
         .groupBy("sensor_id")

@@ -43,7 +43,6 @@ from thermoline.sources.tables import (
     read_path,
     read_readings,
     read_table,
-    spread_for_parsing,
     write_readings_version,
 )
 
@@ -77,15 +76,13 @@ def _write_readings(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
 
 
 def _topic(spark: SparkSession, folder: str, *topics: str) -> DataFrame:
-    """Messages of the given topics, spread over the cores for decoding."""
-    return spread_for_parsing(
-        read_table(spark, folder, "messages").where(F.col("topic").isin(*topics))
-    )
+    """Messages of the given topics."""
+    return read_table(spark, folder, "messages").where(F.col("topic").isin(*topics))
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The line feed, spread over the cores for decoding."""
-    return spread_for_parsing(read_table(spark, folder, "socket_lines"))
+    """The line feed."""
+    return read_table(spark, folder, "socket_lines")
 
 
 # ---------------------------------------------------------------------------
@@ -143,9 +140,7 @@ def stamp_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _feeds(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_for_parsing(
-        feeds.all_feeds(read_table(spark, folder, "messages"), read_table(spark, folder, "socket_lines"))
-    )
+    return feeds.all_feeds(read_table(spark, folder, "messages"), read_table(spark, folder, "socket_lines"))
 
 
 def reject_malformed(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,32 +47,6 @@ def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return read_path(spark, path, schema)
 
 
-# Upper bound on the tasks a small input is spread over: enough to use the
-# cores of a few executors, without turning a small micro-batch on a large
-# cluster into thousands of tiny tasks.
-MAX_SPREAD = 64
-
-
-def spread_for_parsing(df: DataFrame, max_spread: int = MAX_SPREAD) -> DataFrame:
-    """Give CPU-heavy per-row work (decoding, JSON parsing) more tasks.
-
-    A scan has one task per file split, and a Parquet row group cannot be
-    split. When an input arrives in fewer splits than
-    ``min(cores, max_spread)``, its rows are spread round-robin over that
-    many tasks first; otherwise (the usual case for large tables) the frame
-    is returned unchanged and no shuffle is added.
-    """
-    try:
-        target = min(df.sparkSession.sparkContext.defaultParallelism, max_spread)
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's splits.
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(target)
-
-
 # Parquet options for every table this library writes: zstd compresses JSON
 # text and repeated ids noticeably better than the default codec, at a
 # similar read speed.
