@@ -70,6 +70,10 @@ VECTORS = [
     ("json", "null", "bad_json"),
     ("json", "17", "bad_json"),
     ("json", '{"device_id":4,"temperature":34} trailing', "bad_json"),
+    ("json", '{"device_id":4,"temperature":34}{"device_id":5,"temperature":35}', "bad_json"),
+    ("json", '{"device_id":4,"temperature":34} oops}', "bad_json"),
+    ("json", '{"device_id":4,"temperature":34},{"device_id":5,"temperature":35}', "bad_json"),
+    ("json", '{"device_id":4,"temperature":34}],[{"device_id":5,"temperature":35}', "bad_json"),
     ("json", ' \n{"device_id":4,"temperature":34}\r\n', 4, 34.0),
     ("envelope", 'ts_sep_flag1500000012345|{"device_id":"007","topic":"t","temperature":34}', 7, 34.0),
     ("envelope", '1500000012345ts_sep_flag|{"device_id":7,"topic":"t","temperature":34}|x', 7, 34.0),

@@ -140,6 +140,24 @@ def test_archive_matches_reference(spark, data_root, scale):
     assert sorted(actual) == sorted(expected)
 
 
+def test_nested_repeated_keys_keep_their_last_value(spark):
+    # Made-up bodies whose inner object repeats a key.
+    body = '{"device_id":4,"topic":"t","temperature":34,"props":{"a":1,"a":2}}'
+    df = spark.createDataFrame(
+        [(1, "plant1/temp", body), (2, "plant1/temp", body + body)], "message_id bigint, topic string, payload string"
+    ).withColumn("arrival_ts", F.current_timestamp())
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    rows = archive.archive_documents(df).collect()
+    assert [(r.message_id, json.loads(r.doc)["props"]) for r in rows] == [(1, {"a": 2})]
+
+    from thermoline.operators.decoders import ENVELOPE, decoded
+
+    envelopes = df.where("message_id = 1").withColumn("payload", F.concat(F.lit("5|"), "payload"))
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    row = enrich.enrich_envelopes(decoded(envelopes, ENVELOPE)).first()
+    assert json.loads(row.doc)["props"] == {"a": 2}
+
+
 def test_archive_reads_back_as_open_documents(spark):
     # Made-up messages: one object with unknown nested fields, one truncated.
     df = spark.createDataFrame(

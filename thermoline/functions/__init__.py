@@ -14,7 +14,6 @@ from thermoline.functions.documents import (
     JSON_READ_OPTIONS,
     dedupe_keys_last_wins,
     json_object,
-    object_shaped,
     object_text,
     with_fields,
 )
@@ -35,7 +34,6 @@ __all__ = [
     "JSON_READ_OPTIONS",
     "dedupe_keys_last_wins",
     "json_object",
-    "object_shaped",
     "object_text",
     "with_fields",
     "evaluate_once",

@@ -11,7 +11,7 @@ are removed keeping the last value, matching how the field decoders read
 repeated keys.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Parser options shared by the field decoders and the document readers.
@@ -29,21 +29,42 @@ DOCUMENT_TYPE = "map<string,variant>"
 JSON_SPACE = " \t\n\r"
 
 
-def object_shaped(text: Column) -> Column:
-    """Whether the text, without surrounding JSON white space, starts with
-    ``{`` and ends with ``}``. The parser stops after the first complete
-    value, so this is what rejects text trailing an object."""
+END_FIELD = "__end"
+
+
+def single_object(text: Column, object_type: str) -> Column:
+    """The text parsed as exactly one JSON object of ``object_type``, or null.
+
+    Null, empty, array, scalar and truncated texts give null, and so does an
+    object followed by anything but white space.
+
+    The parser stops after the first complete value. The text is therefore
+    read as the first element of an array whose second element holds a hash
+    of the text: only if both are found, nothing else stood behind the object.
+    A struct type needs a string field named ``END_FIELD`` to receive the hash.
+    """
     bare = F.btrim(text, F.lit(JSON_SPACE))
-    return bare.startswith("{") & bare.endswith("}")
+    end = F.hex(F.xxhash64(text))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{END_FIELD}":"'), end, F.lit('"}]'))
+    parsed = F.from_json(wrapped, f"array<{object_type}>", JSON_READ_OPTIONS)
+    complete = F.filter(
+        F.array(parsed), lambda found: (F.size(found) == 2) & (F.get(found, 1)[END_FIELD].cast("string") == end)
+    )
+    return F.when(bare.startswith("{") & bare.endswith("}"), F.get(F.get(complete, 0), 0))
 
 
 def json_object(text: Column) -> Column:
-    """The text parsed as one JSON object with open fields, or null.
+    """The text parsed as one JSON object with open fields, or null."""
+    return single_object(text, DOCUMENT_TYPE)
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let objects inside a document repeat a key; the last value counts.
 
-    Null, empty, array, scalar and truncated texts give null, and so does
-    an object followed by more text.
+    By default Spark refuses such an object, and the whole document with it.
+    The setting belongs to the session and stays on.
     """
-    return F.when(object_shaped(text), F.from_json(text, DOCUMENT_TYPE, JSON_READ_OPTIONS))
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def dedupe_keys_last_wins(doc: Column) -> Column:

@@ -15,7 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoline.functions.documents import DOCUMENT_TYPE, dedupe_keys_last_wins, json_object, object_text
+from thermoline.functions.documents import (
+    DOCUMENT_TYPE,
+    allow_repeated_keys,
+    dedupe_keys_last_wins,
+    json_object,
+    object_text,
+)
 from thermoline.functions.stages import evaluate_once
 
 ARCHIVE_COLUMNS = ("message_id", "topic", "arrival_ts", "doc")
@@ -23,6 +29,7 @@ ARCHIVE_COLUMNS = ("message_id", "topic", "arrival_ts", "doc")
 
 def archive_documents(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Archive rows ``message_id, topic, arrival_ts, doc`` for JSON objects."""
+    allow_repeated_keys(messages.sparkSession)
     parsed = evaluate_once(messages, {"__doc": json_object(F.col(payload))})
     return (
         parsed.where(F.col("__doc").isNotNull())

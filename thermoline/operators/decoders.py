@@ -32,7 +32,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoline.functions.documents import JSON_READ_OPTIONS, object_shaped
+from thermoline.functions.documents import END_FIELD, single_object
 from thermoline.functions.numbers import parse_float32, parse_int32, parse_int64
 from thermoline.functions.stages import evaluate_once
 
@@ -64,11 +64,7 @@ TOPIC_FORMATS: dict[str, str] = {
 
 DECODED_COLUMNS = ("sensor_id", "temp", "event_topic", "event_ms")
 
-_MALFORMED = "__malformed_text"
-_FIELDS_SCHEMA = (
-    f"device_id string, temperature string, topic string, {_MALFORMED} string"
-)
-_FIELD_OPTIONS = {**JSON_READ_OPTIONS, "columnNameOfCorruptRecord": _MALFORMED}
+_FIELDS_TYPE = f"struct<device_id string, temperature string, topic string, {END_FIELD} string>"
 
 # A bare NaN or Infinity token read into a string field comes back quoted.
 _QUOTED_SPECIAL = r'^"([+-]?(NaN|Infinity))"\z'
@@ -145,13 +141,7 @@ def decode(df: DataFrame, fmt: str | Column, text: str = "payload") -> DataFrame
         staged = df.withColumn("__parts", F.lit(None).cast("array<string>"))
     else:
         staged = evaluate_once(df, {"__parts": _split_parts(body, fmt)})
-    staged = evaluate_once(
-        staged,
-        {
-            "__fields": F.from_json(json_text, _FIELDS_SCHEMA, _FIELD_OPTIONS),
-            "__shaped": object_shaped(json_text),
-        },
-    )
+    staged = evaluate_once(staged, {"__fields": single_object(json_text, _FIELDS_TYPE)})
     staged = evaluate_once(
         staged,
         {
@@ -163,10 +153,7 @@ def decode(df: DataFrame, fmt: str | Column, text: str = "payload") -> DataFrame
     )
     reason = (
         F.when(delimited & (F.size(parts) < 2), F.lit(MISSING_DELIMITER))
-        .when(
-            jsonish & (fields.isNull() | fields[_MALFORMED].isNotNull() | ~F.col("__shaped")),
-            F.lit(BAD_JSON),
-        )
+        .when(jsonish & fields.isNull(), F.lit(BAD_JSON))
         .when(
             jsonish
             & (
@@ -183,7 +170,7 @@ def decode(df: DataFrame, fmt: str | Column, text: str = "payload") -> DataFrame
             F.lit(BAD_NUMBER),
         )
     )
-    staged = staged.withColumn("reason", reason).drop("__parts", "__fields", "__shaped")
+    staged = staged.withColumn("reason", reason).drop("__parts", "__fields")
     ok = F.col("reason").isNull()
     return staged.withColumns({name: F.when(ok, F.col(name)) for name in DECODED_COLUMNS})
 

@@ -14,7 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoline.functions.documents import dedupe_keys_last_wins, json_object, object_text, with_fields
+from thermoline.functions.documents import (
+    allow_repeated_keys,
+    dedupe_keys_last_wins,
+    json_object,
+    object_text,
+    with_fields,
+)
 from thermoline.functions.stages import evaluate_once
 from thermoline.functions.keys import BUCKET_WIDTH_MS, bucket_end, bucket_start, group_key, record_key
 
@@ -55,6 +61,7 @@ def enrich_json(envelopes: DataFrame, payload: str = "payload") -> DataFrame:
     Expects ``record_key``, ``group_key`` and ``bucket_ms``. A repeated body
     key appears once with its last value.
     """
+    allow_repeated_keys(envelopes.sparkSession)
     parsed = evaluate_once(envelopes, {"__body": json_object(envelope_body(payload))})
     doc = with_fields(
         dedupe_keys_last_wins(F.col("__body")),
