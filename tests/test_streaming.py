@@ -362,3 +362,35 @@ def test_files_of_one_two_three_with_a_failure_after_the_second(spark, tmp_path)
     assert sorted(r.sensor_id for r in landed.collect()) == [1, 2, 3, 4, 5, 6]
     counts = spark.read.parquet(landing.batch_counts).orderBy("batch").collect()
     assert [r.decoded for r in counts] == [1, 2, 3]
+
+
+def test_jobs_run_again_take_up_only_what_is_new(spark, small, tmp_path):
+    staged = tmp_path / "in"
+    _stage(small, "messages", staged, parts=3, upto=2)
+    root, landing = str(tmp_path / "copies"), Landing.under(str(tmp_path / "landing"))
+
+    def counts():
+        copied = stream_jobs.source_resume(spark, str(staged), root=root).count()
+        return copied, stream_jobs.stream_ingest(spark, str(staged), landing).count()
+
+    before = counts()
+    assert counts() == before
+    commits = len(list(Path(landing.checkpoint("plant-json"), "commits").glob("[0-9]*")))
+    _stage(small, "messages", staged, parts=3)
+    after = counts()
+    assert after[0] == read_table(spark, str(small), "messages").where(F.col("topic").isin(*PLANT_TOPICS)).count()
+    assert after[1] == jobs.decode_json(spark, str(small)).count() > before[1]
+    assert len(list(Path(landing.checkpoint("plant-json"), "commits").glob("[0-9]*"))) == commits + 1
+
+
+def test_batch_and_stream_read_the_same_files(spark, tmp_path):
+    # Made-up readings: a base file, and one that landed beside it later.
+    rows = spark.range(5).selectExpr(
+        "id AS sensor_id", "timestamp_micros(id) AS ts", "string(id) AS uuid", "float(80) AS temp"
+    )
+    pq.write_table(rows.select(*READINGS.names).toArrow(), tmp_path / "readings.parquet")
+    assert jobs.count_rows(spark, str(tmp_path)).first()[0] == 5
+    pq.write_table(rows.select(*READINGS.names).toArrow(), tmp_path / "readings-2.parquet")
+    assert jobs.scan_table(spark, str(tmp_path)).count() == 10
+    assert jobs.count_rows(spark, str(tmp_path)).first()[0] == 10
+    assert stream_jobs.stream_count_rows(spark, str(tmp_path)).first()[0] == 10

@@ -2,14 +2,18 @@
 
 Each job streams the landed tables of ``folder`` through one pipeline of
 :mod:`thermoline.streaming`, in run-once mode (all available input, then
-stop), into a fresh folder under the session's shared folder, and returns
-what the pipeline wrote, read back. The same pipelines run continuously
-when started with ``once=False``.
+stop), and returns what the pipeline wrote, read back. The same pipelines run
+continuously when started with ``once=False``.
+
+Without a ``landing`` (or ``root``) a job writes into a fresh folder under the
+session's shared folder. Given one, it keeps its progress there: the next run
+with the same folder takes up only what has arrived since.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,15 +76,15 @@ def start_topic_ingest(
     return ingest.start_feed_ingest(feed, landing, consumer, ingest.MESSAGE_IDENTITY, once=once)
 
 
-def _run_topic_ingest(spark: SparkSession, folder: str, job: str, consumer: str) -> DataFrame:
-    landing = _landing(spark, job)
+def _run_topic_ingest(spark: SparkSession, folder: str, job: str, consumer: str, landing: Landing | None) -> DataFrame:
+    landing = landing or _landing(spark, job)
     _await(start_topic_ingest(spark, folder, landing, consumer))
     return read_landed(spark, landing.readings, READINGS)
 
 
-def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest(spark: SparkSession, folder: str, landing: Landing | None = None) -> DataFrame:
     """JSON plant topics decoded, stamped and landed; the landed readings."""
-    return _run_topic_ingest(spark, folder, "stream-ingest", "plant-json")
+    return _run_topic_ingest(spark, folder, "stream-ingest", "plant-json", landing)
 
 
 def _poll_once(open_readings, sink: str, reports) -> None:
@@ -91,13 +95,13 @@ def _poll_once(open_readings, sink: str, reports) -> None:
         monitor.run_tick(open_readings, reports, sink, 0, latest)
 
 
-def topic_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def topic_json_ingest(spark: SparkSession, folder: str, landing: Landing | None = None) -> DataFrame:
     """The plant-topic JSON ingest with quarantine; the readings it landed.
 
     After landing, one poll tick reports the row count, all rows and the
     maximum per sensor of the live readings under ``<landing>/readings-polls``.
     """
-    landing = _landing(spark, "topic-json-ingest")
+    landing = landing or _landing(spark, "topic-json-ingest")
     _await(start_topic_ingest(spark, folder, landing, "topic-json"))
     _poll_once(
         lambda: read_landed(spark, landing.readings, READINGS),
@@ -107,22 +111,22 @@ def topic_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed(spark, landing.readings, READINGS)
 
 
-def sink_append(spark: SparkSession, folder: str) -> DataFrame:
+def sink_append(spark: SparkSession, folder: str, landing: Landing | None = None) -> DataFrame:
     """Stamped readings appended per micro-batch; the appended rows."""
-    return _run_topic_ingest(spark, folder, "sink-append", "appender")
+    return _run_topic_ingest(spark, folder, "sink-append", "appender", landing)
 
 
-def socket_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def socket_feed_ingest(spark: SparkSession, folder: str, landing: Landing | None = None) -> DataFrame:
     """The line feed decoded, stamped and landed; the landed readings."""
-    landing = _landing(spark, "socket-ingest")
+    landing = landing or _landing(spark, "socket-ingest")
     lines = stream_table(spark, folder, "socket_lines", SOCKET_LINES)
     _await(ingest.start_feed_ingest(lines_feed(lines), landing, "socket", ingest.LINE_IDENTITY, once=True))
     return read_landed(spark, landing.readings, READINGS)
 
 
-def all_feeds_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def all_feeds_ingest(spark: SparkSession, folder: str, landing: Landing | None = None) -> DataFrame:
     """Every topic and the line feed landed by one query; the landed readings."""
-    landing = _landing(spark, "all-feeds-ingest")
+    landing = landing or _landing(spark, "all-feeds-ingest")
     messages = stream_table(spark, folder, "messages", MESSAGES)
     lines = stream_table(spark, folder, "socket_lines", SOCKET_LINES)
     feed = all_feeds(messages, lines, TOPIC_FORMATS)
@@ -130,13 +134,13 @@ def all_feeds_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed(spark, landing.readings, READINGS)
 
 
-def archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def archive_ingest(spark: SparkSession, folder: str, landing: Landing | None = None) -> DataFrame:
     """The durable archive consumer of the plant topics; the archive.
 
     After archiving, one poll tick reports the live row count of the
     folder's readings table under ``<landing>/archive-polls``.
     """
-    landing = _landing(spark, "archive-ingest")
+    landing = landing or _landing(spark, "archive-ingest")
     messages = _source_topic(spark, folder, PLANT_TOPICS)
     _await(ingest.start_archive_ingest(messages, landing, "archiver", once=True))
     _poll_once(
@@ -147,12 +151,14 @@ def archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed(spark, landing.archive, ARCHIVE)
 
 
-def fan_out(spark: SparkSession, folder: str, topic: str = FAN_OUT_TOPIC) -> DataFrame:
+def fan_out(
+    spark: SparkSession, folder: str, topic: str = FAN_OUT_TOPIC, landing: Landing | None = None
+) -> DataFrame:
     """One topic landed into both the readings table and the archive.
 
     Returns the routed rows: ``target`` is ``readings`` or ``archive``.
     """
-    landing = _landing(spark, "fan-out")
+    landing = landing or _landing(spark, "fan-out")
     _await(ingest.start_fan_out(_source_topic(spark, folder, [topic]), landing, "fan-out", once=True))
     readings = read_landed(spark, landing.readings, LANDED_READINGS).select(
         F.lit("readings").alias("target"),
@@ -173,18 +179,18 @@ def fan_out(spark: SparkSession, folder: str, topic: str = FAN_OUT_TOPIC) -> Dat
     return readings.unionByName(documents)
 
 
-def envelope_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def envelope_ingest(spark: SparkSession, folder: str, landing: Landing | None = None) -> DataFrame:
     """Envelopes decoded, bucketed, keyed and enriched; the enriched events.
 
     The readings table with the envelope readings upserted is written as a
     new version beside them.
     """
-    landing = _landing(spark, "envelope-ingest")
+    landing = landing or _landing(spark, "envelope-ingest")
     messages = _source_topic(spark, folder, [ENVELOPE_TOPIC])
     _await(ingest.start_envelope_ingest(messages, landing, "envelopes", once=True))
     log = read_landed(spark, landing.upserts, UPSERT_LOG)
     upserted = keyed.upsert(read_table(spark, folder, "readings"), log, seq="seq")
-    write_readings_version(upserted, f"{landing.readings}-upserted")
+    write_readings_version(upserted, f"{landing.readings}-upserted/version-{uuid.uuid4().hex[:12]}")
     return read_landed(spark, landing.events, ENRICHED_EVENTS)
 
 
@@ -198,27 +204,34 @@ def source_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed(spark, f"{root}/lines", LANDED_LINES)
 
 
-def _copy_topics(spark: SparkSession, folder: str, job: str, consumer: str) -> DataFrame:
-    root = run_folder(spark, job)
-    query = ingest.start_copy(
-        _source_topic(spark, folder, PLANT_TOPICS),
-        f"{root}/messages",
-        f"{root}/checkpoints/{consumer}",
-        consumer,
-        once=True,
-    )
-    _await(query)
-    return read_landed(spark, f"{root}/messages", MESSAGES)
-
+def source_topic(
+    spark: SparkSession,
+    folder: str,
+    topics: Iterable[str] = PLANT_TOPICS,
+    consumer: str = "topics",
+    root: str | None = None,
+) -> DataFrame:
+    """Messages of the named topics read as a stream and landed unchanged."""
+    root = root or run_folder(spark, "source-topic")
+    table = f"{root}/messages/{consumer}"
+    stream = _source_topic(spark, folder, topics)
+    _await(ingest.start_copy(stream, table, f"{root}/checkpoints/{consumer}", consumer, once=True))
+    return read_landed(spark, table, MESSAGES)
 
-def source_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages of the plant topics read as a stream and landed unchanged."""
-    return _copy_topics(spark, folder, "source-topic", "topics")
 
+def source_resume(
+    spark: SparkSession,
+    folder: str,
+    topics: Iterable[str] = PLANT_TOPICS,
+    consumer: str = "resumable",
+    root: str | None = None,
+) -> DataFrame:
+    """A named consumer of the topics; everything it has landed so far.
 
-def source_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """A named consumer of the plant topics; everything it has landed."""
-    return _copy_topics(spark, folder, "source-resume", "resumable")
+    Run again with the same ``root`` and ``consumer`` it continues behind its
+    last committed micro-batch.
+    """
+    return source_topic(spark, folder, topics, consumer, root or run_folder(spark, "source-resume"))
 
 
 def _running(

@@ -8,7 +8,7 @@ from thermoline.sources.streams import (
     stream_readings,
     stream_table,
 )
-from thermoline.sources.tables import read_path, read_table, scan_table, table_path
+from thermoline.sources.tables import read_path, read_table, scan_table, table_files, table_path
 
 __all__ = [
     "PLANT_TOPICS",
@@ -20,5 +20,6 @@ __all__ = [
     "read_path",
     "read_table",
     "scan_table",
+    "table_files",
     "table_path",
 ]

@@ -7,8 +7,9 @@ A file source is replayable, so a checkpointed query that stops resumes
 exactly after its last committed micro-batch: no message is lost or read
 twice, which a live socket cannot offer.
 
-``max_files_per_trigger`` bounds the size of one micro-batch; leave it unset
-to let each trigger take everything that has landed.
+One micro-batch takes at most ``MAX_BYTES_PER_TRIGGER`` of files, so a backlog
+after an outage is worked off in batches that a cluster can cache.
+``max_files_per_trigger`` bounds it by the number of files instead.
 """
 
 from __future__ import annotations
@@ -20,34 +21,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thermoline.schemas import MESSAGES, READINGS, SOCKET_LINES
+from thermoline.sources.tables import table_files
 
 # The JSON topics of the plant gateways.
 PLANT_TOPICS = ("plant1/temp", "plant2/temp", "plant3/temp", "plant4/temp")
 
+MAX_BYTES_PER_TRIGGER = 16 << 30
+
 
 def stream_files(
     spark: SparkSession,
     path: str,
     schema: StructType,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = MAX_BYTES_PER_TRIGGER,
 ) -> DataFrame:
     """Stream the Parquet files under ``path`` (a folder or a glob) with ``schema``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path)
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, schema: StructType, **options
 ) -> DataFrame:
-    """Stream table ``name`` of a table folder.
-
-    The table is ``<name>.parquet`` (one file, or a directory of files), and
-    data landing later beside it as ``<name>-<anything>.parquet`` joins the
-    stream. The glob is part of the path, so directories are listed too.
-    """
-    return stream_files(spark, f"{folder.rstrip('/')}/{name}{{,-*}}.parquet", schema, **options)
+    """Stream table ``name`` of a table folder: the files that batch jobs read."""
+    return stream_files(spark, table_files(folder, name), schema, **options)
 
 
 def source_lines(spark: SparkSession, folder: str, **options) -> DataFrame:

@@ -22,9 +22,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_files(folder: str, name: str) -> str:
+    """Pattern of all files of table ``name``.
+
+    Data may land beside ``<name>.parquet`` as ``<name>-<anything>.parquet``.
+    """
+    return f"{folder.rstrip('/')}/{name}{{,-*}}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from a table folder with its declared schema."""
-    return read_path(spark, table_path(folder, name), TABLES[name])
+    return read_path(spark, table_files(folder, name), TABLES[name])
 
 
 def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -191,7 +191,7 @@ def start_fan_out(
 ) -> StreamingQuery:
     """One pass over a JSON topic feeding both the readings table and the archive.
 
-    The micro-batch is read once and cached; both writes come from the cache.
+    The micro-batch is read once and decoded once, and both are cached.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -204,8 +204,11 @@ def start_fan_out(
                 F.col("payload").alias("text"),
                 F.lit(JSON).alias("fmt"),
             )
-            decoded_batch = decode_feed(feed)
-            n = land_readings(decoded_batch, landing, batch_id, consumer, MESSAGE_IDENTITY)
+            decoded_batch = decode_feed(feed).persist()
+            try:
+                n = land_readings(decoded_batch, landing, batch_id, consumer, MESSAGE_IDENTITY)
+            finally:
+                decoded_batch.unpersist()
             write_batch(archive_documents(batch), landing.archive, batch_id, consumer)
             _record_count(batch, landing, batch_id, consumer, n)
         finally:
