@@ -167,6 +167,28 @@ def test_quality_rules_reject_only_what_is_proven(spark, empty):
     assert quality_rules.keep_good(empty, labels).count() == 0
 
 
+def test_quality_rules_prove_cutoffs_for_small_strata(spark):
+    # Made-up texts in four languages. In "de" a third of the good ones are
+    # written in capitals, which must not keep the other rules from their cutoffs.
+    rng = random.Random(6)
+    rows, labels = [], []
+    for lang in ("de", "en", "es", "fr"):
+        for i in range(330):
+            text = " ".join(_word(rng) + ("###" if i >= 300 else "") for _ in range(70))
+            rows.append((len(rows), text.upper() if lang == "de" and i % 3 == 0 else text, lang, None, None, None, None))
+            labels.append((len(labels), int(i < 300)))
+    measured = quality_rules.measure(spark.createDataFrame(rows, SCHEMA))
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    cutoffs = quality_rules.calibrate(measured, labels).persist()
+    strictest = {rule: values[0] for rule, values in quality_rules.CUTOFFS.items()}
+    found = {row["stratum"]: row.asDict() for row in cutoffs.collect()}
+    assert found == {
+        lang: strictest | {"stratum": lang} | ({"capital_share": None} if lang == "de" else {}) for lang in ("de", "en", "es", "fr")
+    }
+    kept = quality_rules.judge(measured, cutoffs).where("kept").select("document.doc_id").collect()
+    assert {row["doc_id"] for row in kept} == {i for i in range(len(rows)) if i % 330 < 300}
+
+
 def test_quality_network_learns_and_reads_whole_texts(spark, empty):
     rng = random.Random(2)
     texts = [" ".join(_word(rng) for _ in range(60)) for _ in range(300)]

@@ -2,13 +2,18 @@
 
 Every document gets simple measures of its text. A rule rejects a document
 whose measure exceeds a cutoff, and the cutoffs are learnt from a labelled
-holdout, per stratum (a language, say): a cutoff is eligible only if the
+holdout, per stratum (a language, say): a set of cutoffs is proven only if the
 exact binomial (Clopper-Pearson) upper bound of the share of good documents
-that it rejects stays within ``max_rejection``. All cutoffs of all rules and
-strata are tested together, so the error level is divided by their number
-(Bonferroni), and by the number of rules that can reject the same document.
-Of the eligible cutoffs of a rule the strictest is used. A stratum with too
-few labelled documents to prove anything keeps every document.
+that its rules reject together stays within ``max_rejection``.
+
+Cutoffs are tightened in a fixed order, from the loosest to the strictest, and
+each step is tested with all cutoffs proven before it. A rule whose step fails
+stays as it was, and the other rules go on. While no step fails, only the first
+step that rejects too much can be accepted wrongly, so the whole sequence costs
+one test. Each set of failed steps leads to a sequence of its own, and the error
+level is divided among these and the strata. With four strata, 117 labelled good
+documents without a false rejection prove every cutoff. A stratum with too few
+to prove anything keeps every document.
 
 Only DataFrame functions are used. Null texts count as empty; null strata
 form a stratum of their own; repeated labels of one document count once
@@ -53,6 +58,15 @@ SHARES = {
     "repeated_word_share": ("n_repeat_words", "n_words"),
 }
 
+# Each rule's cutoffs one by one, all rules' loosest first: number of the rule,
+# and how many of its cutoffs have been reached.
+STEPS = [
+    (rule, level)
+    for level in range(1, max(map(len, CUTOFFS.values())) + 1)
+    for rule, cutoffs in enumerate(CUTOFFS.values())
+    if level <= len(cutoffs)
+]
+
 MAX_REJECTION = 0.05  # share of good documents that all rules together may reject
 ERROR_LEVEL = 0.05  # probability that any guarantee fails
 
@@ -154,6 +168,50 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k >= n * p, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.exp(top) * total))
 
 
+def _sequences() -> list[int]:
+    """How many sets of failed steps there are, by size; a rule fails once.
+
+    The set of all rules is left out, because no test follows it.
+    """
+    counts = [1]
+    for cutoffs in CUTOFFS.values():
+        counts = [a + len(cutoffs) * b for a, b in zip([*counts, 0], [0, *counts])]
+    return counts[:-1]
+
+
+def _tighten(n: Column, groups: Column, level: Column, max_rejection: float) -> Column:
+    """How many cutoffs of each rule are proven, the loosest counted first.
+
+    ``groups`` holds the good documents as ``n`` by ``exceeded``, the number
+    of cutoffs of each rule that they exceed.
+    """
+    sizes = F.array(*[F.lit(len(cutoffs)) for cutoffs in CUTOFFS.values()])
+    levels = F.array(*[level / (len(CUTOFFS) * count) for count in _sequences()])
+
+    def step(state: Column, to: Column) -> Column:
+        trial = F.transform(state["reached"], lambda x, rule: F.when(rule == to["rule"], to["level"]).otherwise(x))
+
+        def rejected(group: Column) -> Column:
+            # The loosest cutoff rejects what exceeds all, the next what exceeds all but one.
+            return F.exists(F.arrays_zip(group["exceeded"].alias("e"), trial.alias("t"), sizes.alias("s")), lambda x: x["e"] + x["t"] > x["s"])
+
+        k = F.aggregate(groups, F.lit(0).cast("long"), lambda total, g: total + F.when(rejected(g), g["n"]).otherwise(0))
+        # The lambda evaluates k once for all its uses in the tail.
+        tail = F.get(F.transform(F.array(k), lambda x: binomial_tail(x, n, max_rejection)), F.lit(0))
+        failed = F.array_append(state["failed"], to["rule"])
+        return (
+            F.when(F.array_contains(state["failed"], to["rule"]), state)
+            .when(tail <= F.get(levels, F.size(state["failed"])), F.struct(trial.alias("reached"), state["failed"].alias("failed")))
+            .otherwise(F.struct(state["reached"].alias("reached"), failed.alias("failed")))
+        )
+
+    steps = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(reached).alias("level")) for rule, reached in STEPS])
+    start = F.struct(
+        F.array(*[F.lit(0) for _ in CUTOFFS]).alias("reached"), F.array().cast("array<int>").alias("failed")
+    )
+    return F.aggregate(steps, start, step, lambda state: state["reached"])
+
+
 def calibrate(
     measured: DataFrame,
     labels: DataFrame,
@@ -172,24 +230,21 @@ def calibrate(
         .groupBy("doc_id").agg(F.min("quality").alias("quality"))
         .where("quality = 1").select(F.col("doc_id").alias("labelled_id"))
     )
-    tests = F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), (_share(rule) > cutoff).cast("int").alias("hit"))
-        for rule, cutoffs in CUTOFFS.items()
-        for cutoff in cutoffs
+    exceeded = F.array(*[
+        sum(((_share(rule) > cutoff).cast("int") for cutoff in cutoffs), F.lit(0)) for rule, cutoffs in CUTOFFS.items()
     ])
-    counts = (
+    # A stratum has at most a few thousand groups, whatever the input.
+    strata = (
         measured.where(~_base_failed())
         .join(good, F.col("document.doc_id") == F.col("labelled_id"))
-        .select(F.col(f"document.{stratum}").alias("stratum"), F.inline(tests))
-        .groupBy("stratum", "rule", "cutoff")
-        .agg(F.count("*").alias("n"), F.sum("hit").alias("k"))
+        .groupBy(F.col(f"document.{stratum}").alias("stratum"), exceeded.alias("exceeded")).agg(F.count("*").alias("n"))
+        .groupBy("stratum").agg(F.sum("n").alias("n"), F.collect_list(F.struct("exceeded", "n")).alias("groups"))
+        .withColumn("level", error_level / F.count("*").over(Window.partitionBy()))
     )
-    # One row per stratum, rule and cutoff: a small table, whatever the input.
-    tested = counts.withColumn("tests", F.count("*").over(Window.partitionBy()))
-    per_rule = max_rejection / len(CUTOFFS)
-    proven = binomial_tail(F.col("k"), F.col("n"), per_rule) <= error_level / F.col("tests")
-    return tested.where(proven).groupBy("stratum").agg(*[
-        F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(rule) for rule in CUTOFFS
+    reached = _tighten(F.col("n"), F.col("groups"), F.col("level"), max_rejection)
+    return evaluate_once(strata, {"reached": reached}).select("stratum", *[
+        F.get(F.array(F.lit(None).cast("double"), *map(F.lit, reversed(cutoffs))), F.get("reached", F.lit(i))).alias(rule)
+        for i, (rule, cutoffs) in enumerate(CUTOFFS.items())
     ])
 
 
