@@ -141,6 +141,20 @@ def test_leaks_with_other_names_and_numbers(spark, empty):
     assert decontaminate.keep_clean(empty, bench).count() == 0
 
 
+def test_leaks_of_short_items_and_items_full_of_slots(spark):
+    # Made-up questions: one short, one with hardly a word that is no slot.
+    short = "What is the capital of Peru?"
+    dense = "12 + 7 = 19 and 3 + 4 = 7 and 30 km + 12 km = 42 km or 5 + 5 = 10"
+    texts = {
+        1: f'They asked "{short}" and left.', 2: f"Sum: {dense}, as told.",
+        3: "What is the capital of Chile?", 4: "What is the capital of", 5: dense.replace("+", "-"),
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    bench = spark.createDataFrame([(7, short), (8, dense), (9, ""), (10, None)], "item_id long, text string")
+    leaks = {(row["doc_id"], row["item_id"]) for row in decontaminate.find_leaks(docs, bench).collect()}
+    assert leaks == {(1, 7), (2, 8)}
+
+
 def test_binomial_tail(spark):
     from math import comb
 

@@ -9,9 +9,13 @@ document repeats one too, and different values stay different. So a question
 asked anew with other names still counts, and text that merely has the same
 shape does not.
 
-Only DataFrame functions are used. Null texts count as empty. Benchmark items
-shorter than a window match nothing, because so few words prove nothing;
-windows that are mostly placeholders are left out for the same reason.
+Windows that are mostly placeholders prove nothing. Items that have no other
+windows, or fewer words than a window, are searched word for word instead: by
+windows of their plain words, or as a whole if they are shorter. Letter case and
+punctuation around words do not count there. An item of one word is therefore
+found in every text with that word.
+
+Only DataFrame functions are used. Null texts count as empty and match nothing.
 Documents without a ``doc_id`` cannot be reported. Repeated rows of documents
 or benchmark change nothing. Empty tables give an empty result.
 """
@@ -32,6 +36,9 @@ LEAST_LITERAL = 8  # words of a window that must not be placeholders
 BROADCAST_WINDOWS = 1_000_000
 
 UNITS = "km|cm|mm|m|kg|mg|g|t|lbs?|miles?|feet|ft|inch(?:es)?|hours?|hrs?|minutes?|mins?|seconds?|days?|weeks?|years?|euros?|dollars?|cents?|percent|l|ml|kwh|mph"
+# Punctuation before and behind a word, as parts of character classes.
+OPENING, CLOSING = r"\"'„“”‚‘’«»(\[", r"\"'“”‘’«»)\].,;:!?"
+
 NUMBER, UNIT, NAME = "‹number›", "‹unit›", "‹name›"
 
 
@@ -44,22 +51,65 @@ def template(text: Column) -> Column:
     return F.lower(text)
 
 
-def _windows(df: DataFrame, key: str) -> DataFrame:
-    """``key``, ``at`` and hash of each template window of ``text``."""
-    df = evaluate_once(df.select(key, "text"), {"hashes": F.transform(words(template(F.col("text"))), lambda w: F.xxhash64(w))})
-    last = F.size("hashes") - WINDOW + 1
-    starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice("hashes", i, WINDOW)))
-    return df.select(key, F.posexplode(hashes).alias("at", "window"))
+def plain(text: Column) -> Column:
+    """The text in lower case without punctuation around words, which keep their positions."""
+    inner = rf"[^\s{OPENING}{CLOSING}]"
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), rf"(?<!\S)[{OPENING}]+(?={inner})|(?<={inner})[{CLOSING}]+(?!\S)", "")
+    return F.lower(text)
+
+
+def _hashes(text: Column) -> Column:
+    return F.transform(words(text), lambda w: F.xxhash64(w))
+
+
+def _windows(documents: DataFrame, lengths: list[int]) -> DataFrame:
+    """``doc_id``, ``at`` and hash of each window of ``text``.
+
+    These are the template windows, and windows of as many plain words as
+    ``lengths`` says. Those at the end of a text are shorter.
+    """
+    views = {"shapes": _hashes(template(F.col("text")))}
+    if lengths:
+        views["plain"] = _hashes(plain(F.col("text")))
+    df = evaluate_once(documents.select("doc_id", "text"), views)
+
+    def cut(view: str, length: int) -> Column:
+        return F.transform(view, lambda _, at: F.xxhash64(F.slice(view, at + 1, length)))
+
+    hashes = F.concat(cut("shapes", WINDOW), *[cut("plain", length) for length in lengths])
+    # Every part has one window for each word.
+    df = df.select("doc_id", F.size("shapes").alias("n"), F.posexplode(hashes).alias("place", "window"))
+    return df.select("doc_id", (F.col("place") % F.col("n")).alias("at"), "window")
 
 
 def _is_slot(word: Column) -> Column:
     return word.contains(NUMBER) | word.contains(UNIT) | word.contains(NAME)
 
 
-def _cut(words_column: str) -> Column:
-    """The words of the window that starts at ``at``."""
-    return F.slice(words_column, F.col("at") + 1, WINDOW)
+def _cuts(view: str, length: Column) -> Column:
+    """All windows of ``length`` words of a view, beside the item's own words."""
+    cuts = F.transform(view, lambda _, at: F.struct(
+        F.slice(view, at + 1, length).alias("shape"), F.slice("words", at + 1, length).alias("item")
+    ))
+    return F.filter(cuts, lambda x: F.size(x["shape"]) == length)
+
+
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """``item_id``, ``window`` (hash), ``shape``, ``item`` (words) and ``is_plain``."""
+    text = F.col("text")
+    items = evaluate_once(benchmark.select("item_id", "text").distinct(), {
+        "words": words(text), "shapes": words(template(text)), "plain": words(plain(text)),
+    })
+
+    def telling(view: str) -> Column:
+        return F.filter(_cuts(view, F.lit(WINDOW)), lambda x: F.size(F.filter(x["shape"], lambda w: ~_is_slot(w))) >= LEAST_LITERAL)
+
+    items = evaluate_once(items, {"telling": telling("shapes")})
+    is_plain = F.size("telling") == 0
+    found = F.when(is_plain, _cuts("plain", F.least(F.lit(WINDOW), F.size("plain")))).otherwise(F.col("telling"))
+    return items.select("item_id", is_plain.alias("is_plain"), F.inline(found)).withColumn(
+        "window", F.xxhash64(F.transform("shape", lambda w: F.xxhash64(w)))
+    )
 
 
 def _consistent() -> Column:
@@ -76,24 +126,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row for each document and each benchmark item found in it.
     """
-    items = benchmark.select("item_id", "text").distinct()
-    shapes = items.select("item_id", words(template(F.col("text"))).alias("shapes"), words(F.col("text")).alias("words"))
-    item_windows = (
-        _windows(items, "item_id").join(shapes, "item_id")
-        .select("item_id", "window", _cut("shapes").alias("shape"), _cut("words").alias("item"))
-        .where(F.size(F.filter("shape", lambda w: ~_is_slot(w))) >= LEAST_LITERAL)
-    )
-    item_windows = stored(item_windows, "benchmark-windows")
+    item_windows = stored(_item_windows(benchmark), "benchmark-windows")
+    # At most WINDOW numbers.
+    lengths = item_windows.where("is_plain").select(F.size("shape").alias("n")).distinct().orderBy("n").collect()
     wanted = item_windows.select("window").distinct()
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
-    hits = _windows(documents, "doc_id").join(wanted, "window").groupBy("doc_id")
+    hits = _windows(documents, [row["n"] for row in lengths]).join(wanted, "window").groupBy("doc_id")
     hits = stored(hits.agg(F.collect_set(F.struct("at", "window")).alias("hits")), "template-hits")
     # Texts are read again only for documents with a hit.
     texts = evaluate_once(documents.select("doc_id", "text").join(hits, "doc_id"), {"words": words(F.col("text"))})
     found = F.transform("hits", lambda x: F.struct(x["at"].alias("at"), x["window"].alias("window"), F.slice("words", x["at"] + 1, WINDOW).alias("doc")))
     return (
-        texts.select("doc_id", F.inline(found)).join(item_windows, "window").where(_consistent())
+        texts.select("doc_id", F.inline(found)).join(item_windows, "window")
+        .where(F.col("is_plain") | _consistent())
         .groupBy("doc_id", "item_id").agg(F.countDistinct("at").alias("n_windows"))
     )
 
