@@ -141,6 +141,15 @@ def test_leaks_with_other_names_and_numbers(spark, empty):
     assert decontaminate.keep_clean(empty, bench).count() == 0
 
 
+def test_leaks_with_other_names_at_the_start_of_sentences(spark):
+    # A made-up question of one window, whose sentences start with a name.
+    question = "{} has {} red apples in a basket. {} gives {} of them"
+    texts = {1: question.format("Anna", 9, "Anna", 5), 2: question.format("Anna", 9, "Eva", 5)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    bench = spark.createDataFrame([(7, question.format("Maria", 8, "Maria", 4))], "item_id long, text string")
+    assert {(row["doc_id"], row["item_id"]) for row in decontaminate.find_leaks(docs, bench).collect()} == {(1, 7)}
+
+
 def test_leaks_of_short_items_and_items_full_of_slots(spark):
     # Made-up questions: one short, one with hardly a word that is no slot.
     short = "What is the capital of Peru?"

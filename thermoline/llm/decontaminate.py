@@ -2,7 +2,9 @@
 
 Texts are reduced to templates: numbers, units that follow a number, and
 capitalised words inside a sentence become typed placeholders, everything
-else is lower case. Windows of ``WINDOW`` words of a document are then
+else is lower case. A capital at the start of a text, sentence or line may belong
+to a name or not, so each text has a second template, in which all capitalised
+words are names. Windows of ``WINDOW`` words of a document are then
 hash-joined with those of the benchmark. A shared template is a leak only if
 the slots agree: wherever the benchmark window repeats a slot value the
 document repeats one too, and different values stay different. So a question
@@ -42,13 +44,20 @@ OPENING, CLOSING = r"\"'„“”‚‘’«»(\[", r"\"'“”‘’«»)\].,;:
 NUMBER, UNIT, NAME = "‹number›", "‹unit›", "‹name›"
 
 
-def template(text: Column) -> Column:
-    """The text with typed placeholders; its words keep their positions."""
-    text = F.coalesce(text, F.lit(""))
-    text = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;] )\p{Lu}[\p{L}'-]*", NAME)
-    text = F.regexp_replace(text, rf"(?<=\d)(\s?)(?:{UNITS})\b", f"$1{UNIT}")
-    text = F.regexp_replace(text, r"\d+(?:[.,:/]\d+)*", NUMBER)
-    return F.lower(text)
+def _measured(text: Column) -> Column:
+    """The text with placeholders for numbers and their units."""
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), rf"(?<=\d)(\s?)(?:{UNITS})\b", f"$1{UNIT}")
+    return F.regexp_replace(text, r"\d+(?:[.,:/]\d+)*", NUMBER)
+
+
+def _templates(measured: Column) -> dict[str, Column]:
+    """Both templates of a text that :func:`_measured` gave; words keep their positions.
+
+    In ``inside`` only capitalised words inside a sentence are names, in
+    ``anywhere`` all are.
+    """
+    places = {"inside": r"(?<=[\p{Ll}\p{N},;›] )", "anywhere": r"(?<![\p{L}\p{N}›-])"}
+    return {view: F.lower(F.regexp_replace(measured, place + r"\p{Lu}[\p{L}'-]*", NAME)) for view, place in places.items()}
 
 
 def plain(text: Column) -> Column:
@@ -58,27 +67,24 @@ def plain(text: Column) -> Column:
     return F.lower(text)
 
 
-def _hashes(text: Column) -> Column:
-    return F.transform(words(text), lambda w: F.xxhash64(w))
-
-
 def _windows(documents: DataFrame, lengths: list[int]) -> DataFrame:
     """``doc_id``, ``at`` and hash of each window of ``text``.
 
     These are the template windows, and windows of as many plain words as
     ``lengths`` says. Those at the end of a text are shorter.
     """
-    views = {"shapes": _hashes(template(F.col("text")))}
-    if lengths:
-        views["plain"] = _hashes(plain(F.col("text")))
-    df = evaluate_once(documents.select("doc_id", "text"), views)
+    df = evaluate_once(documents.select("doc_id", "text"), {"measured": _measured(F.col("text"))})
+    views = _templates(F.col("measured")) | ({"plain": plain(F.col("text"))} if lengths else {})
+    df = evaluate_once(df, {view: F.transform(words(text), lambda w: F.xxhash64(w)) for view, text in views.items()})
 
     def cut(view: str, length: int) -> Column:
         return F.transform(view, lambda _, at: F.xxhash64(F.slice(view, at + 1, length)))
 
-    hashes = F.concat(cut("shapes", WINDOW), *[cut("plain", length) for length in lengths])
-    # Every part has one window for each word.
-    df = df.select("doc_id", F.size("shapes").alias("n"), F.posexplode(hashes).alias("place", "window"))
+    hashes = F.concat(cut("inside", WINDOW), cut("anywhere", WINDOW), *[cut("plain", length) for length in lengths])
+    # Every part has one window for each word. Their number is counted before,
+    # so that no window's row carries the words along.
+    df = evaluate_once(df, {"n": F.size("inside")})
+    df = df.select("doc_id", "n", F.posexplode(hashes).alias("place", "window"))
     return df.select("doc_id", (F.col("place") % F.col("n")).alias("at"), "window")
 
 
@@ -96,18 +102,17 @@ def _cuts(view: str, length: Column) -> Column:
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
     """``item_id``, ``window`` (hash), ``shape``, ``item`` (words) and ``is_plain``."""
-    text = F.col("text")
-    items = evaluate_once(benchmark.select("item_id", "text").distinct(), {
-        "words": words(text), "shapes": words(template(text)), "plain": words(plain(text)),
-    })
+    items = evaluate_once(benchmark.select("item_id", "text").distinct(), {"measured": _measured(F.col("text"))})
+    views = {"words": F.col("text"), "plain": plain(F.col("text"))} | _templates(F.col("measured"))
+    items = evaluate_once(items, {view: words(text) for view, text in views.items()})
 
     def telling(view: str) -> Column:
         return F.filter(_cuts(view, F.lit(WINDOW)), lambda x: F.size(F.filter(x["shape"], lambda w: ~_is_slot(w))) >= LEAST_LITERAL)
 
-    items = evaluate_once(items, {"telling": telling("shapes")})
-    is_plain = F.size("telling") == 0
-    found = F.when(is_plain, _cuts("plain", F.least(F.lit(WINDOW), F.size("plain")))).otherwise(F.col("telling"))
-    return items.select("item_id", is_plain.alias("is_plain"), F.inline(found)).withColumn(
+    items = evaluate_once(items, {"telling": F.array_union(telling("inside"), telling("anywhere"))})
+    items = evaluate_once(items, {"is_plain": F.size("telling") == 0})
+    found = F.when(F.col("is_plain"), _cuts("plain", F.least(F.lit(WINDOW), F.size("plain")))).otherwise(F.col("telling"))
+    return items.select("item_id", "is_plain", F.inline(found)).withColumn(
         "window", F.xxhash64(F.transform("shape", lambda w: F.xxhash64(w)))
     )
 
