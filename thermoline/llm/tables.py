@@ -32,3 +32,27 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def words(text: Column) -> Column:
     """The words of a text: maximal runs without white space; none for null."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE_PATTERN), lambda w: w != "")
+
+
+HOT_KEYS = 1000
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, n: str) -> DataFrame:
+    """``rows`` with the columns of ``totals``, which has one row per ``key``.
+
+    ``n`` is the column of ``totals`` that counts the rows of each key. Keys
+    with more than a thousandth of all rows are fewer than ``HOT_KEYS``, so
+    they are broadcast and their rows stay where they are; all others are
+    joined by a shuffle, in which no key is large. Nulls are a key like any
+    other. ``rows`` is read twice and should be a stored table.
+    """
+    totals = stored(totals.withColumnRenamed(key, "__key"), f"{key}-totals")
+    least = (totals.agg(F.sum(n)).first()[0] or 0) / HOT_KEYS
+    hot = F.broadcast(totals.where(F.col(n) > least))
+    cold = totals.where(F.col(n) <= least)
+    same = rows[key].eqNullSafe(F.col("__key"))
+    return (
+        rows.join(hot, same)
+        .unionByName(rows.join(hot, same, "left_anti").join(cold, same))
+        .drop("__key")
+    )
