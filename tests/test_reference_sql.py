@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck, duck_rows, folder_of, spark_rows
-from thermoline.operators import keyed, messages, quality, reports, retention
+from thermoline.operators import fleet, keyed, messages, quality, reports, retention, timelines
 from thermoline.plans import jobs
 
 CASES = [
@@ -43,6 +43,13 @@ CASES = [
     ("fault_readings_by_sensor", jobs.fault_readings_by_sensor, quality.FAULT_READINGS_BY_SENSOR_SQL, None),
     ("busiest_sensors", jobs.busiest_sensors, quality.BUSIEST_SENSORS_SQL, "sensor_id"),
     ("hourly_rollup", jobs.hourly_rollup, quality.HOURLY_ROLLUP_SQL, None),
+    ("band_episodes", jobs.band_episodes, timelines.BAND_EPISODES_SQL, None),
+    ("sensor_absences", jobs.sensor_absences, timelines.SENSOR_ABSENCES_SQL, None),
+    ("place_readings", jobs.place_readings, timelines.PLACE_READINGS_SQL, None),
+    ("regular_series", jobs.regular_series, timelines.REGULAR_SERIES_SQL, None),
+    ("unusual_readings", jobs.unusual_readings, fleet.UNUSUAL_READINGS_SQL, None),
+    ("fleet_status", jobs.fleet_status, fleet.FLEET_STATUS_SQL, None),
+    ("live_band_count_at", jobs.live_band_count_at, retention.LIVE_BAND_COUNT_AT_SQL, "sensor_id"),
     ("band_count_by_cell", jobs.band_count_by_cell, quality.BAND_COUNT_BY_CELL_SQL, None),
 ]
 

@@ -285,3 +285,9 @@ STANDING_MAX_BY_SENSOR_SQL = (
     "JOIN readings r ON r.ts > t.as_of - INTERVAL 60 SECOND AND r.ts <= t.as_of "
     "GROUP BY t.as_of, r.sensor_id"
 )
+
+LIVE_BAND_COUNT_AT_SQL = """
+SELECT sensor_id, count(*) AS n FROM readings
+WHERE ts > TIMESTAMPTZ '2026-03-02 08:29:00+00' AND ts <= TIMESTAMPTZ '2026-03-02 08:30:00+00' AND temp > 70 AND temp < 100
+GROUP BY sensor_id ORDER BY sensor_id
+"""

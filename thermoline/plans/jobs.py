@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,11 +27,13 @@ from thermoline.operators import (
     decoders,
     enrich,
     feeds,
+    fleet,
     keyed,
     messages,
     quality,
     reports,
     retention,
+    timelines,
 )
 from thermoline.operators.stamp import stamp_readings as _stamp
 from thermoline.plans.sql import BAND_REPORT, SENSOR_BAND_SUMMARY, run_sql, statement
@@ -328,6 +330,25 @@ def live_band_count_by_sensor(
     return reports.band_count_by_sensor(live_readings(spark, folder, as_of, ttl))
 
 
+# The registered run of the repeatable report looks at this instant.
+REPORT_INSTANT = datetime(2026, 3, 2, 8, 30, tzinfo=timezone.utc)
+
+
+def live_band_count_at(
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime | int = REPORT_INSTANT,
+    ttl: timedelta = retention.DEFAULT_TTL,
+) -> DataFrame:
+    """The monitor's report at a named instant, whatever has been stored since.
+
+    The instant never comes from the table or the clock, so a report can be
+    repeated, and an alarm explained, long after its time.
+    """
+    readings = _readings(spark, folder)
+    return reports.band_count_by_sensor(retention.live_readings(readings, as_of, ttl))
+
+
 def live_stats_by_sensor(
     spark: SparkSession, folder: str, as_of: Instant = None, ttl: timedelta = retention.DEFAULT_TTL
 ) -> DataFrame:
@@ -498,3 +519,40 @@ def hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def band_count_by_cell(spark: SparkSession, folder: str) -> DataFrame:
     """In-band readings and reporting sensors per 1-degree placement cell."""
     return quality.band_count_by_cell(_readings(spark, folder), read_table(spark, folder, "sensors"))
+
+
+# ---------------------------------------------------------------------------
+# Sensors over time
+# ---------------------------------------------------------------------------
+
+
+def band_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """From when to when each sensor stayed in the band, and how hot it got."""
+    return timelines.band_episodes(_readings(spark, folder))
+
+
+def sensor_absences(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which every reading of a sensor had expired."""
+    return timelines.sensor_absences(_readings(spark, folder))
+
+
+def place_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reading with the place where its sensor stood at that time."""
+    return timelines.place_readings(
+        _readings(spark, folder), read_table(spark, folder, "sensor_registrations"), read_table(spark, folder, "sensors")
+    )
+
+
+def regular_series(spark: SparkSession, folder: str) -> DataFrame:
+    """One value per sensor every 30 seconds, short gaps filled."""
+    return timelines.regular_series(_readings(spark, folder))
+
+
+def unusual_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings far from what their own sensor usually reports."""
+    return fleet.unusual_readings(_readings(spark, folder))
+
+
+def fleet_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Every known or reporting sensor with its place and latest reading."""
+    return fleet.fleet_status(read_table(spark, folder, "sensors"), _readings(spark, folder))
