@@ -14,7 +14,7 @@ import pytest
 
 from thermoline.session import build_session
 
-TABLE_NAMES = ("readings", "messages", "socket_lines", "sensors", "sensor_registrations")
+TABLE_NAMES = ("readings", "messages", "socket_lines", "sensors", "sensor_registrations", "landed_readings", "buffered_readings")
 
 # PySpark hands timestamps to Python as naive local times; the tests compare
 # them with UTC instants, so the test process runs in UTC.
@@ -28,7 +28,6 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="thermoline-tests-")
         session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

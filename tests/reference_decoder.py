@@ -40,7 +40,9 @@ def nearest_float32(literal: str) -> float:
     even), without rounding through float64 first."""
     if "NaN" in literal or "Infinity" in literal:
         return float(np.float32(float(literal)))
-    exact = Decimal(literal)
+    # Beyond this, an exponent changes nothing, but Decimal has its limits.
+    mantissa, _, exponent = literal.lower().partition("e")
+    exact = Decimal(f"{mantissa}e{max(-99_999, min(int(exponent or 0), 99_999))}")
     sign = -1.0 if exact.is_signed() else 1.0
     if exact.is_zero() or exact.adjusted() < -50:
         return sign * 0.0

@@ -9,6 +9,7 @@ import pytest
 from tests.conftest import assert_same_rows, duck, duck_rows, folder_of, spark_rows
 from thermoline.operators import fleet, keyed, messages, quality, reports, retention, timelines
 from thermoline.plans import jobs
+from thermoline.sources import tables
 
 CASES = [
     ("scan_table", jobs.scan_table, reports.SELECT_READINGS_SQL, None),
@@ -48,6 +49,8 @@ CASES = [
     ("place_readings", jobs.place_readings, timelines.PLACE_READINGS_SQL, None),
     ("regular_series", jobs.regular_series, timelines.REGULAR_SERIES_SQL, None),
     ("unusual_readings", jobs.unusual_readings, fleet.UNUSUAL_READINGS_SQL, None),
+    ("upsert_changed_hours", jobs.upsert_changed_hours, keyed.UPSERT_CHANGED_HOURS_SQL, None),
+    ("compact_readings", jobs.compact_readings, tables.COMPACT_READINGS_SQL, None),
     ("fleet_status", jobs.fleet_status, fleet.FLEET_STATUS_SQL, None),
     ("live_band_count_at", jobs.live_band_count_at, retention.LIVE_BAND_COUNT_AT_SQL, "sensor_id"),
     ("band_count_by_cell", jobs.band_count_by_cell, quality.BAND_COUNT_BY_CELL_SQL, None),

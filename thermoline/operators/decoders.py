@@ -69,6 +69,9 @@ _FIELDS_TYPE = f"struct<device_id string, temperature string, topic string, {END
 # A bare NaN or Infinity token read into a string field comes back quoted.
 _QUOTED_SPECIAL = r'^"([+-]?(NaN|Infinity))"\z'
 
+# The last temperature of the text is a string, so quotes in it are its own.
+_TEMPERATURE_STRING = r"""(?s)temperature["']?\s*:\s*["'](?!.*temperature["']?\s*:)"""
+
 _SPLIT_PATTERNS = {SPACE: " ", CSV: ",", ENVELOPE: r"\|"}
 
 
@@ -128,7 +131,7 @@ def decode(df: DataFrame, fmt: str | Column, text: str = "payload") -> DataFrame
     id_text = F.when(jsonish, fields["device_id"]).otherwise(F.get(parts, 0))
     raw_temp = fields["temperature"]
     unquoted = F.when(
-        raw_temp.startswith('"'), F.regexp_replace(raw_temp, _QUOTED_SPECIAL, "$1")
+        raw_temp.startswith('"') & ~json_text.rlike(_TEMPERATURE_STRING), F.regexp_replace(raw_temp, _QUOTED_SPECIAL, "$1")
     ).otherwise(raw_temp)
     temp_text = F.when(jsonish, unquoted).otherwise(F.get(parts, 1))
     time_text = F.when(envelope, F.replace(F.get(parts, 0), F.lit(ENVELOPE_TIME_MARKER), F.lit("")))

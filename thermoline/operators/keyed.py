@@ -236,3 +236,16 @@ UNION ALL
 SELECT sensor_id AS id, 'sensor_' || CAST(sensor_id AS VARCHAR) AS name, latitude, longitude
 FROM latest
 """
+
+UPSERT_CHANGED_HOURS_SQL = """
+WITH stored AS (
+  SELECT sensor_id, ts, uuid, temp, epoch_ms(ts) // 1000 AS second, epoch_ms(ts) // 3600000 AS hour FROM landed_readings
+), late AS (
+  SELECT *, epoch_ms(ts) // 1000 AS second, epoch_ms(ts) // 3600000 AS hour FROM buffered_readings
+), winners AS (
+  SELECT * FROM late QUALIFY row_number() OVER (PARTITION BY sensor_id, second ORDER BY seq DESC) = 1
+)
+SELECT hour, sensor_id, ts, uuid, temp FROM stored
+WHERE hour IN (SELECT hour FROM late) AND (sensor_id, second) NOT IN (SELECT (sensor_id, second) FROM late)
+UNION ALL SELECT hour, sensor_id, ts, uuid, temp FROM winners
+"""

@@ -87,7 +87,13 @@ def live_readings(
 
 
 def latest_instant(readings: DataFrame, column: str = "ts") -> int | None:
-    """Epoch microseconds of the latest ``column`` value (one scalar action)."""
+    """Epoch microseconds of the latest ``column`` value.
+
+    On a table laid out by hour, only the newest hour's times are read.
+    """
+    if column == "ts" and HOUR in readings.columns:
+        newest = readings.agg(F.max(HOUR)).first()[0]
+        readings = readings.where(F.col(HOUR) == newest)
     row = readings.agg(F.max(F.unix_micros(F.col(column))).alias("t")).first()
     return None if row is None else row["t"]
 

@@ -41,10 +41,13 @@ from thermoline.schemas import ARCHIVE, QUARANTINE, READINGS, SENSORS, TABLES
 from thermoline.session import run_folder
 from thermoline.sources.streams import PLANT_TOPICS
 from thermoline.sources.tables import (
+    HOUR,
     WRITE_OPTIONS,
+    hour_of,
     read_path,
     read_readings,
     read_table,
+    table_files,
     write_readings_version,
 )
 
@@ -279,10 +282,9 @@ def count_sensors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_query(spark: SparkSession, folder: str, text: str = SENSOR_BAND_SUMMARY) -> DataFrame:
-    """Run SQL text over the folder's tables, registered under their names
-    (``readings``, ``sensors``, ``messages``, ``socket_lines``,
-    ``sensor_registrations``)."""
-    tables = {name: read_table(spark, folder, name) for name in TABLES}
+    """Run SQL text over the folder's tables, which it names as in ``TABLES``
+    (``readings``, ``sensors``, ``messages`` and so on)."""
+    tables = {name: read_table(spark, folder, name) for name in TABLES if name in text}
     return run_sql(spark, text, tables)
 
 
@@ -301,6 +303,11 @@ def sql_band_report(spark: SparkSession, folder: str) -> DataFrame:
 Instant = datetime | int | None
 
 
+def _stored(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings table with its ``hour``, if it is laid out by hour."""
+    return read_readings(spark, table_files(folder, "readings"))
+
+
 def _now(readings: DataFrame, as_of: Instant) -> int:
     if as_of is not None:
         return retention.to_micros(as_of)
@@ -312,7 +319,7 @@ def live_readings(
     spark: SparkSession, folder: str, as_of: Instant = None, ttl: timedelta = retention.DEFAULT_TTL
 ) -> DataFrame:
     """Readings live at ``as_of`` (default: the latest reading's time)."""
-    readings = _readings(spark, folder)
+    readings = _stored(spark, folder)
     return retention.live_readings(readings, _now(readings, as_of), ttl)
 
 
@@ -345,7 +352,7 @@ def live_band_count_at(
     The instant never comes from the table or the clock, so a report can be
     repeated, and an alarm explained, long after its time.
     """
-    readings = _readings(spark, folder)
+    readings = _stored(spark, folder)
     return reports.band_count_by_sensor(retention.live_readings(readings, as_of, ttl))
 
 
@@ -374,7 +381,7 @@ def purge_expired(
     spark: SparkSession, folder: str, as_of: Instant = None, ttl: timedelta = retention.DEFAULT_TTL
 ) -> DataFrame:
     """Write the unexpired readings as a new table version; report both counts."""
-    readings = _readings(spark, folder)
+    readings = _stored(spark, folder)
     result = retention.purge_expired(
         readings, run_folder(spark, "readings-retained"), _now(readings, as_of), ttl
     )
@@ -444,6 +451,38 @@ def upsert(spark: SparkSession, folder: str) -> DataFrame:
         new.unpersist()
 
 
+def upsert_changed_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold late readings into the stored day by rewriting only their hours.
+
+    Returns the new contents of the touched hours with their ``hour``, written
+    as one folder per hour; the log names the hours that they replace. Putting
+    them in place of the old ones is left to the caller.
+    """
+    stored_day = read_table(spark, folder, "landed_readings").withColumn(HOUR, hour_of(F.col("ts")))
+    changed, hours = keyed.upsert_hours(stored_day, read_table(spark, folder, "buffered_readings"))
+    path = run_folder(spark, "readings-changed-hours")
+    write_readings_version(changed, path)
+    log.info("rewrote hours %s in %s", hours, path)
+    return _with_hour(read_readings(spark, path))
+
+
+def compact_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the micro-batches of landed readings as one version by hour.
+
+    Every row is kept. The micro-batches stay where they are.
+    """
+    path = run_folder(spark, "readings-compacted")
+    batches = read_table(spark, folder, "landed_readings").select(*READINGS.fieldNames())
+    write_readings_version(batches, path, ordered=True)
+    return _with_hour(read_readings(spark, path))
+
+
+def _with_hour(version: DataFrame) -> DataFrame:
+    # A version without rows has no hour folders, and so no such column.
+    hour = F.col(HOUR) if HOUR in version.columns else F.lit(None)
+    return version.select(hour.cast("long").alias(HOUR), *READINGS.fieldNames())
+
+
 def load_sensors(spark: SparkSession, folder: str) -> DataFrame:
     """Load new sensors from the registrations as a new sensor-table version."""
     table = keyed.load_sensors(
@@ -465,10 +504,17 @@ def upsert_sensors(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def sink_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Append every JSON object of the plant topics to an archive table."""
+def sink_archive(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Append every JSON object of the plant topics to an archive; all of it.
+
+    ``table`` is where the archive lies, a new place unless given. Each run
+    adds the documents of all messages in ``folder``; to add only those that
+    are new, use ``streams.archive_ingest`` with a landing folder.
+    """
+    table = table or run_folder(spark, "archive")
     docs = archive.archive_documents(_topic(spark, folder, *PLANT_TOPICS))
-    return _write(spark, docs, "archive", ARCHIVE)
+    docs.write.options(**WRITE_OPTIONS).mode("append").parquet(table)
+    return read_path(spark, table, ARCHIVE)
 
 
 # ---------------------------------------------------------------------------

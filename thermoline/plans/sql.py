@@ -13,10 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(spark: SparkSession, statement: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Register ``tables`` as temporary views under their names and run ``statement``."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(statement)
+    """Run ``statement`` over ``tables``, which it finds under their names.
+
+    Temporary views that the caller has under the same names are back in place
+    afterwards: names are resolved when the statement is planned.
+    """
+    theirs = {t.name: spark.table(t.name) for t in spark.catalog.listTables() if t.isTemporary and t.name in tables}
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(statement)
+    finally:
+        for name in tables:
+            if name in theirs:
+                theirs[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)
 
 
 def statement(name: str) -> str:
@@ -28,11 +40,12 @@ def statement(name: str) -> str:
 BAND_REPORT = "band_report"
 
 # A default ad-hoc statement: in-band readings per sensor with the sensor's
-# name, joining the dimension table (sensors without a row get a null name).
+# name (null for sensors without a row). The join sees one row per sensor.
 SENSOR_BAND_SUMMARY = """
-SELECT r.sensor_id, s.name, count(*) AS n, max(r.temp) AS max_temp
-FROM readings r LEFT JOIN sensors s ON s.id = r.sensor_id
-WHERE r.temp > 70 AND r.temp < 100
-GROUP BY r.sensor_id, s.name
+SELECT r.sensor_id, s.name, r.n, r.max_temp
+FROM (
+  SELECT sensor_id, count(*) AS n, max(temp) AS max_temp
+  FROM readings WHERE temp > 70 AND temp < 100 GROUP BY sensor_id
+) r LEFT JOIN sensors s ON s.id = r.sensor_id
 ORDER BY r.sensor_id
 """

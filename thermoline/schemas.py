@@ -6,6 +6,7 @@ Nothing is inferred: readers and streams always pass one of these.
 from pyspark.sql.types import (
     DoubleType,
     FloatType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -77,12 +78,21 @@ ARCHIVE = StructType(
     ]
 )
 
+ARCHIVE_RUNS = StructType([StructField("run", IntegerType())] + ARCHIVE.fields)
+
+# A day of readings in the micro-batches that landed them, and readings that
+# gateways held back while their link was down.
+BATCHED_READINGS = StructType(READINGS.fields + [StructField("batch_id", LongType())])
+BUFFERED_READINGS = StructType([StructField("seq", LongType())] + READINGS.fields)
+
 TABLES = {
     "readings": READINGS,
     "messages": MESSAGES,
     "socket_lines": SOCKET_LINES,
     "sensors": SENSORS,
     "sensor_registrations": SENSOR_REGISTRATIONS,
+    "landed_readings": BATCHED_READINGS,
+    "buffered_readings": BUFFERED_READINGS,
 }
 
 READING_COLUMNS = [f.name for f in READINGS.fields]
@@ -132,4 +142,5 @@ SENSOR_STATS = StructType(
 SENSOR_MAXIMA = StructType(
     [StructField("sensor_id", LongType()), StructField("max_temp", FloatType())]
 )
+MONITOR_REPORT = StructType(BAND_COUNTS.fields + [StructField("total", LongType())])
 ROW_COUNT = StructType([StructField("n", LongType())])

@@ -77,8 +77,7 @@ def shared_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="thermoline-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

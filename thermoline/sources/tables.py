@@ -83,20 +83,24 @@ def hour_of(ts: Column) -> Column:
     return floor_div(F.unix_micros(ts), 3_600_000_000)
 
 
-def write_readings_version(df: DataFrame, path: str, files_per_task: int | None = None) -> None:
+def write_readings_version(df: DataFrame, path: str, ordered: bool = False) -> None:
     """Write readings as a new table version laid out for time-range reads.
 
-    One folder per epoch hour (``hour=<n>``), and inside, files range-sorted
-    by ``(hour, sensor_id, ts)``: a live-window read prunes to the hours it
-    needs, and Parquet min/max statistics skip row groups by sensor and
-    time. The range includes ``ts``, so one busy sensor-hour still splits
-    over several tasks. ``path`` must be new; nothing is overwritten.
+    One folder per epoch hour (``hour=<n>``), each file sorted by
+    ``(sensor_id, ts)``: a live-window read prunes to the hours it needs, and
+    Parquet min/max statistics skip row groups by sensor and time. Adaptive
+    execution deals out the hours and splits large ones, in one pass over
+    ``df``.
+
+    With ``ordered``, the files of an hour follow each other in that order as
+    well, which takes a second reading of ``df`` to find where to divide it.
+    ``path`` must be new; nothing is overwritten.
     """
     laid_out = df.withColumn(HOUR, hour_of(F.col("ts")))
-    if files_per_task:
-        laid_out = laid_out.repartitionByRange(files_per_task, HOUR, "sensor_id", "ts")
-    else:
+    if ordered:
         laid_out = laid_out.repartitionByRange(HOUR, "sensor_id", "ts")
+    else:
+        laid_out = laid_out.hint("rebalance", F.col(HOUR))
     laid_out.sortWithinPartitions(HOUR, "sensor_id", "ts").write.options(
         **WRITE_OPTIONS
     ).partitionBy(HOUR).mode("errorifexists").parquet(path)
@@ -111,3 +115,7 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.schema(READINGS).parquet(path)
     keep = [f.name for f in READINGS.fields] + ([HOUR] if HOUR in df.columns else [])
     return df.select(*keep)
+
+
+# Reference statement for a table of micro-batches rewritten by hour.
+COMPACT_READINGS_SQL = "SELECT epoch_ms(ts) // 3600000 AS hour, sensor_id, ts, uuid, temp FROM landed_readings"

@@ -22,7 +22,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -30,9 +30,11 @@ from thermoline.operators.archive import archive_documents
 from thermoline.operators.decoders import ENVELOPE, JSON, decode
 from thermoline.operators.enrich import enrich_envelopes
 from thermoline.operators.feeds import decode_feed, quarantine_rows
+from thermoline.operators.keyed import upsert
 from thermoline.operators.stamp import stamp_readings
 from thermoline.sources.tables import HOUR, hour_of
-from thermoline.streaming.sinks import write_batch
+from thermoline.schemas import ARCHIVE_RUNS, READINGS, UPSERT_LOG
+from thermoline.streaming.sinks import batch_folder, is_complete, read_complete, read_landed, write_batch
 
 log = logging.getLogger(__name__)
 
@@ -121,7 +123,14 @@ def land_readings(
     the stamped readings before they are written (for example to drop a
     retired sensor or convert units); it must keep those columns. Returns
     the number of readings written.
+
+    A replayed batch whose readings are complete keeps them as they are: they
+    would come out the same, and reports must not see them vanish meanwhile.
     """
+    write_batch(quarantine_rows(decoded_feed), landing.quarantine, batch_id, consumer)
+    spark, folder = decoded_feed.sparkSession, batch_folder(landing.readings, batch_id, consumer)
+    if is_complete(spark, folder):
+        return spark.read.schema(READINGS).parquet(folder).count()
     good = decoded_feed.where(F.col("reason").isNull())
     readings = stamp_readings(good, ts="ts", identity=identity, extra=("source", "source_id"))
     if transform is not None:
@@ -129,7 +138,6 @@ def land_readings(
     seen = Observation(f"landed-{consumer}-{batch_id}")
     laid_out = readings.withColumn(HOUR, hour_of(F.col("ts"))).observe(seen, F.count(F.lit(1)).alias("n"))
     write_batch(laid_out, landing.readings, batch_id, consumer, partition_by=HOUR)
-    write_batch(quarantine_rows(decoded_feed), landing.quarantine, batch_id, consumer)
     return seen.get["n"]
 
 
@@ -168,12 +176,20 @@ def start_archive_ingest(
     once: bool = False,
     interval: str = INGEST_INTERVAL,
 ) -> StreamingQuery:
-    """Archive every JSON object of a message stream and count decodable readings."""
+    """Archive every JSON object of a message stream and count decodable readings.
+
+    Each start of a consumer that finds something new is a run of its own;
+    its number is stored with the rows it archives.
+    """
+    spark = messages.sparkSession
+    earlier = read_landed(spark, f"{landing.archive}/consumer={consumer}", ARCHIVE_RUNS)
+    run = 1 + (earlier.agg(F.max("run")).first()[0] or 0)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_batch(archive_documents(batch), landing.archive, batch_id, consumer)
+            documents = archive_documents(batch).withColumn("run", F.lit(run))
+            write_batch(documents, landing.archive, batch_id, consumer)
             n = decode(batch, JSON).where(F.col("reason").isNull()).count()
             _record_count(batch, landing, batch_id, consumer, n)
         finally:
@@ -264,6 +280,18 @@ def start_envelope_ingest(
     return _start(messages, handle, landing.checkpoint(consumer), once, interval, consumer)
 
 
+def upserted_readings(existing: DataFrame, landing: Landing) -> DataFrame:
+    """The readings table as the envelopes taken in so far leave it.
+
+    The log keeps the message id of each row, so the newest message of a
+    sensor and second wins however late an older one is read. A micro-batch
+    counts from the moment that its log is complete; opened again, the table
+    is up to date without having been rewritten.
+    """
+    log = read_complete(existing.sparkSession, landing.upserts, UPSERT_LOG)
+    return upsert(existing, log, seq="seq")
+
+
 def start_copy(
     stream: DataFrame,
     table: str,

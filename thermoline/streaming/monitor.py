@@ -62,6 +62,19 @@ def run_tick(
         write_batch(result.select(stamp, *result.columns), f"{sink}/{name}", tick)
 
 
+def start_polls(
+    spark: SparkSession, poll: Callable[[int], None], checkpoint: str, interval: str = MONITOR_INTERVAL
+) -> StreamingQuery:
+    """Call ``poll`` with the number of the tick every ``interval``, input or not."""
+    heartbeat = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
+    return (
+        heartbeat.writeStream.foreachBatch(lambda _beats, tick: poll(tick))
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=interval)
+        .start()
+    )
+
+
 def start_monitor(
     spark: SparkSession,
     open_readings: Callable[[], DataFrame],
@@ -73,14 +86,5 @@ def start_monitor(
     clock: Callable[[], int] = wall_clock,
 ) -> StreamingQuery:
     """Start the monitor: every ``interval``, write each report as of ``clock()``."""
-    heartbeat = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
-
-    def handle(_beats: DataFrame, tick: int) -> None:
-        run_tick(open_readings, report_set, sink, tick, clock(), ttl)
-
-    return (
-        heartbeat.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=interval)
-        .start()
-    )
+    poll = lambda tick: run_tick(open_readings, report_set, sink, tick, clock(), ttl)
+    return start_polls(spark, poll, checkpoint, interval)

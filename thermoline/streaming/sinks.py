@@ -25,7 +25,7 @@ from thermoline.schemas import READINGS
 from thermoline.sources.tables import WRITE_OPTIONS, read_readings, write_readings_version
 
 
-def batch_folder(table: str, batch_id: int, consumer: str | None = None) -> str:
+def batch_folder(table: str, batch_id: int | str, consumer: str | None = None) -> str:
     """The folder of one micro-batch of one consumer in ``table``."""
     if consumer:
         return f"{table}/consumer={consumer}/batch_id={batch_id}"
@@ -64,6 +64,33 @@ def read_landed(spark: SparkSession, table: str, schema: StructType) -> DataFram
     return landed.select(*[f.name for f in schema.fields])
 
 
+def _written(spark: SparkSession, folders: str) -> list[str]:
+    """Those of ``folders`` (a pattern) that are written in full.
+
+    A folder that is being written has no success marker yet.
+    """
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folders}/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return [str(status.getPath().getParent()) for status in found or ()]
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a micro-batch's folder is written in full."""
+    return bool(_written(spark, folder))
+
+
+def read_complete(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The batches that were complete when this was called, and no later ones.
+
+    Unlike a plain reading of the table this never shows half a batch, and
+    everything computed from the result describes that one state of the table.
+    """
+    folders = _written(spark, batch_folder(table, "*", "*"))
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(*folders).select(*schema.fieldNames())
+
+
 def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
     """Write the complete result of one epoch into its own folder."""
     df.write.options(**WRITE_OPTIONS).mode("overwrite").parquet(f"{path}/epoch={epoch}")
@@ -97,5 +124,5 @@ def compact_readings(spark: SparkSession, landed: str, dest: str) -> DataFrame:
     reads fast. ``dest`` must be new; retiring the landed folders is left to
     the caller once readers have moved to ``dest``.
     """
-    write_readings_version(read_landed(spark, landed, READINGS), dest)
+    write_readings_version(read_landed(spark, landed, READINGS), dest, ordered=True)
     return read_readings(spark, dest)
