@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoline.functions.stages import evaluate_once
-from thermoline.llm.tables import read, stored, words
+from thermoline.llm.tables import read, split_by_keys, words
+from thermoline.sources.tables import stored
 
 WINDOW = 13
 LEAST_LITERAL = 8  # words of a window that must not be placeholders
@@ -140,7 +141,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = _windows(documents, [row["n"] for row in lengths]).join(wanted, "window").groupBy("doc_id")
     hits = stored(hits.agg(F.collect_set(F.struct("at", "window")).alias("hits")), "template-hits")
     # Texts are read again only for documents with a hit.
-    texts = evaluate_once(documents.select("doc_id", "text").join(hits, "doc_id"), {"words": words(F.col("text"))})
+    texts, _ = split_by_keys(documents.select("doc_id", "text"), hits)
+    texts = evaluate_once(texts.join(hits, "doc_id"), {"words": words(F.col("text"))})
     found = F.transform("hits", lambda x: F.struct(x["at"].alias("at"), x["window"].alias("window"), F.slice("words", x["at"] + 1, WINDOW).alias("doc")))
     return (
         texts.select("doc_id", F.inline(found)).join(item_windows, "window")
@@ -152,7 +154,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def keep_clean(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without benchmark items, with all their columns."""
     leaked = stored(find_leaks(documents, benchmark).select("doc_id").distinct(), "leaked-documents")
-    return documents.join(leaked, "doc_id", "left_anti")
+    suspects, others = split_by_keys(documents, leaked)
+    return others.unionByName(suspects.join(leaked, "doc_id", "left_anti").select(*[f"`{c}`" for c in documents.columns]))
 
 
 def report_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermoline.functions.stages import evaluate_once
-from thermoline.llm.tables import read, stored, words
+from thermoline.llm.tables import read, words
+from thermoline.sources.tables import stored
 
 SYMBOLS = "#*$%&|<>"  # a character class
 

@@ -31,8 +31,10 @@ from pyspark.sql import functions as F
 
 from thermoline.llm.batches import pieces
 from thermoline.llm.guess_cost import guess_bits, pieces_of
-from thermoline.llm.tables import join_totals, read, stored
+from thermoline.llm.tables import read
 from thermoline.llm.terms import split_terms
+from thermoline.operators.joins import join_per_key
+from thermoline.sources.tables import stored
 
 KINDS = ("assign", "access", "hex", "guess")
 LEAST_GUESSES = 1e10
@@ -146,7 +148,7 @@ def find_secrets(documents: DataFrame, least_guesses: float = LEAST_GUESSES) ->
     scanned = stored(scanned.withColumn("row", F.monotonically_increasing_id()), "secret-candidates")
     places = stored(scanned.select("row", F.inline("candidates")), "credential-values")
     values = stored(places.groupBy("value").agg(F.count("*").alias("rows")), "distinct-credential-values")
-    hard = join_totals(places, hard_values(values, texts, least_guesses), "value", "rows")
+    hard = join_per_key(places, hard_values(values, texts, least_guesses), "value", "rows")
     span = F.struct(F.lit(KINDS.index("guess")).alias("kind"), "start", "end")
     extra = hard.groupBy("row").agg(F.collect_list(span).alias("extra"))
     ordered = F.array_sort(

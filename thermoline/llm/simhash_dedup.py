@@ -37,7 +37,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoline.llm.tables import read, stored
+from thermoline.llm.tables import read, split_by_keys
+from thermoline.sources.tables import stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -237,7 +238,9 @@ def keep_first(documents: DataFrame) -> DataFrame:
     Rows without a ``doc_id`` stay, and so do rows that repeat the kept one.
     """
     later = find_near_duplicates(documents).where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(later, "doc_id", "left_anti").select(*[f"`{c}`" for c in documents.columns])
+    later = stored(later, "later-copies")
+    suspects, others = split_by_keys(documents, later)
+    return others.unionByName(suspects.join(later, "doc_id", "left_anti").select(*[f"`{c}`" for c in documents.columns]))
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,14 +36,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoline.llm.batches import pieces, prefix_sums, split_words, window_hashes
-from thermoline.llm.tables import read, stored
+from thermoline.llm.tables import read, split_by_keys
+from thermoline.sources.tables import stored
 
 MIN_WORDS = 50
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 BUCKET_BYTES = 32 << 20  # text whose windows one task compares at a time
 DOCUMENTS_PER_REFERENCE = 2000  # streamed through one copy of an automaton
 
-_PROPOSALS = "bucket int, ids binary, runs binary, high binary, low binary, later binary, earlier binary"
+_PROPOSALS = "bucket int, ids binary, runs binary, hashes binary, later binary, earlier binary"
 
 
 class SuffixAutomaton:
@@ -104,22 +105,20 @@ def _proposals(min_words: int, buckets: int):
     """Window hashes by bucket, and links between documents of one piece."""
 
     def packed(h: np.ndarray, ids: np.ndarray, pairs: np.ndarray) -> Iterator[tuple]:
-        bucket = (h >> np.uint64(40)) % np.uint64(buckets)
+        bucket = (h >> np.uint64(32)) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
         for b in np.flatnonzero(np.diff(edges)):
             rows = order[edges[b] : edges[b + 1]]
             rows = rows[np.argsort(ids[rows], kind="stable")]
             held, runs = np.unique(ids[rows], return_counts=True)
-            high = (h[rows] >> np.uint64(32)).astype(np.uint8)
-            low = h[rows].astype(np.uint32)
-            yield int(b), held.tobytes(), runs.astype(np.uint32).tobytes(), high.tobytes(), low.tobytes(), b"", b""
+            yield int(b), held.tobytes(), runs.astype(np.uint32).tobytes(), h[rows].tobytes(), b"", b""
         if len(pairs):
-            yield int(pairs[0, 0] % buckets), b"", b"", b"", b"", pairs[:, 0].tobytes(), pairs[:, 1].tobytes()
+            yield int(pairs[0, 0] % buckets), b"", b"", b"", pairs[:, 0].tobytes(), pairs[:, 1].tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("bucket", pa.int32())] + [
-            (name, pa.binary()) for name in ("ids", "runs", "high", "low", "later", "earlier")
+            (name, pa.binary()) for name in ("ids", "runs", "hashes", "later", "earlier")
         ])
         for batch in batches:
             all_ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
@@ -155,7 +154,7 @@ def _earliest_holders(bucket: pd.DataFrame) -> pd.DataFrame:
         return np.frombuffer(b"".join(bucket[column]), kind)
 
     ids = np.repeat(joined("ids", np.int64), joined("runs", np.uint32))
-    h = (joined("high", np.uint8).astype(np.uint64) << np.uint64(32)) | joined("low", np.uint32)
+    h = joined("hashes", np.uint64)
     order = np.argsort(ids, kind="stable")
     order = order[np.argsort(h[order], kind="stable")]
     ids, h = ids[order], h[order]
@@ -221,8 +220,9 @@ def repeated_spans(documents: DataFrame, min_words: int = MIN_WORDS, bucket_byte
     wanted = streamed.select("earlier", "part", "later", F.col("later").alias("doc_id")).unionByName(
         references.select("earlier", "part", F.lit(None).cast("long").alias("later"), F.col("earlier").alias("doc_id"))
     )
+    wanted_texts, _ = split_by_keys(texts, pairs.select(F.explode(F.array("earlier", "later")).alias("doc_id")))
     rows = (
-        wanted.join(texts, "doc_id").select("earlier", "part", "later", "text")
+        wanted.join(wanted_texts, "doc_id").select("earlier", "part", "later", "text")
         .repartition("earlier", "part")
         .sortWithinPartitions("earlier", "part", F.col("later").asc_nulls_first())
     )
@@ -257,9 +257,16 @@ def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def with_spans(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, ``text`` (null as empty) and the ``spans`` to remove."""
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    spans = repeated_spans(documents, min_words)
-    known = texts.where("doc_id is not null").join(spans, "doc_id", "left")
-    return known.unionByName(texts.where("doc_id is null").withColumn("spans", F.lit(None).cast(known.schema["spans"].dataType)))
+    return _with_spans(texts, repeated_spans(documents, min_words), "spans")
+
+
+def _with_spans(documents: DataFrame, spans: DataFrame, name: str) -> DataFrame:
+    """``documents`` with their ``spans`` as ``name``, null where there are none."""
+    spans = stored(spans, "repeated-spans")
+    repeating, others = split_by_keys(documents, spans)
+    spans = spans.select(F.col("doc_id").alias("__spans_of"), F.col("spans").alias(name))
+    joined = repeating.join(spans, F.col("doc_id") == F.col("__spans_of"), "left").drop("__spans_of")
+    return joined.unionByName(others.withColumn(name, F.lit(None).cast(joined.schema[name].dataType)))
 
 
 def summarise_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,8 +281,7 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     The white space behind a removed word goes with it. A document that is
     repeated as a whole keeps its row, with an empty text.
     """
-    spans = repeated_spans(documents, min_words).select(F.col("doc_id").alias("__spans_of"), F.col("spans").alias("__spans"))
-    joined = documents.join(spans, F.col("doc_id") == F.col("__spans_of"), "left").select(*[f"`{c}`" for c in documents.columns], "__spans")
+    joined = _with_spans(documents, repeated_spans(documents, min_words), "__spans")
     names, text_at = documents.columns, documents.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

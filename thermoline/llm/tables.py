@@ -1,12 +1,11 @@
-"""Reading the text tables and cutting lineage through the shared folder."""
+"""Reading the text tables, and joining small results to them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoline.session import run_folder
-from thermoline.sources.tables import WRITE_OPTIONS, table_path
+from thermoline.sources.tables import table_files
 
 # White space that separates words: the space and the ASCII controls 9 to 13.
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
@@ -14,19 +13,7 @@ SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of a table folder, with whatever columns it has."""
-    return spark.read.parquet(table_path(folder, name))
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a fresh folder of the shared root and read it back.
-
-    The result no longer depends on the tasks that made it, so losing an
-    executor later repeats nothing, and a plan that reads it twice computes
-    it once.
-    """
-    path = run_folder(df.sparkSession, job)
-    df.write.options(**WRITE_OPTIONS).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.parquet(table_files(folder, name))
 
 
 def words(text: Column) -> Column:
@@ -34,25 +21,18 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE_PATTERN), lambda w: w != "")
 
 
-HOT_KEYS = 1000
+KEY_BUCKETS = 1_000_000
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, key: str, n: str) -> DataFrame:
-    """``rows`` with the columns of ``totals``, which has one row per ``key``.
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``key`` may be among ``keys``, and all others.
 
-    ``n`` is the column of ``totals`` that counts the rows of each key. Keys
-    with more than a thousandth of all rows are fewer than ``HOT_KEYS``, so
-    they are broadcast and their rows stay where they are; all others are
-    joined by a shuffle, in which no key is large. Nulls are a key like any
-    other. ``rows`` is read twice and should be a stored table.
+    Joining a few results to whole documents would shuffle every text. Here
+    hashes of the keys, never more than ``KEY_BUCKETS`` different ones, are
+    broadcast; the second part needs no join any more, and only the first has
+    to be shuffled. It has all rows with a key and, by chance, some without.
     """
-    totals = stored(totals.withColumnRenamed(key, "__key"), f"{key}-totals")
-    least = (totals.agg(F.sum(n)).first()[0] or 0) / HOT_KEYS
-    hot = F.broadcast(totals.where(F.col(n) > least))
-    cold = totals.where(F.col(n) <= least)
-    same = rows[key].eqNullSafe(F.col("__key"))
-    return (
-        rows.join(hot, same)
-        .unionByName(rows.join(hot, same, "left_anti").join(cold, same))
-        .drop("__key")
-    )
+    bucket = lambda column: F.pmod(F.xxhash64(column), F.lit(KEY_BUCKETS))
+    present = F.broadcast(keys.select(bucket(F.col(key)).alias("__bucket")).distinct())
+    same = bucket(rows[key]) == F.col("__bucket")
+    return rows.join(present, same, "left_semi"), rows.join(present, same, "left_anti")

@@ -31,7 +31,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoline.llm.tables import join_totals, read, stored
+from thermoline.llm.tables import read
+from thermoline.operators.joins import join_per_key
+from thermoline.sources.tables import stored
 
 PARTS = 16
 ENTRIES = 64
@@ -179,5 +181,5 @@ def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
     coded = stored(encode(vectors, codebooks), "vector-codes")
     labels = coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("rows"))
-    joined = join_totals(coded, labels, "label", "rows")
+    joined = join_per_key(coded, labels, "label", "rows")
     return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
