@@ -41,17 +41,21 @@ MODEL = "piece_bpe_32k.model"
 PRE_TOKEN = re.compile(f"{MARKER}+[^{MARKER}]*")  # spaces, and the word behind them
 
 
+def splits_at_spaces(processor: sentencepiece.SentencePieceProcessor) -> bool:
+    """Whether a text's tokens are those of its words, each with its spaces."""
+    pieces = map(processor.id_to_piece, range(processor.get_piece_size()))
+    crossing = any(MARKER in piece.lstrip(MARKER) for piece in pieces)
+    # White space and letters pass the normaliser unchanged?
+    probe = "  a  ÅＡ ½\tb\n "
+    return not crossing and processor.normalize(probe) == MARKER + probe.replace(" ", MARKER)
+
+
 class PieceCounter:
     """Counts the tokens of texts for one SentencePiece model."""
 
     def __init__(self, model: bytes):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = map(self.processor.id_to_piece, range(self.processor.get_piece_size()))
-        crossing = any(MARKER in piece.lstrip(MARKER) for piece in pieces)
-        # White space and letters pass the normaliser unchanged?
-        probe = "  a  ÅＡ ½\tb\n "
-        plain = self.processor.normalize(probe) == MARKER + probe.replace(" ", MARKER)
-        self.splits = plain and not crossing
+        self.splits = splits_at_spaces(self.processor)
         self.known: dict[str, int] = {}
 
     def count(self, text: str) -> int:
