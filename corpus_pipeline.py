@@ -42,7 +42,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the token ids; ``TOKENIZER_DIR`` names the folder of the model."""
+    """Add the token ids, and whether decoding them gives the text back.
+
+    ``TOKENIZER_DIR`` names the folder of the model.
+    """
     model = os.path.join(os.environ["TOKENIZER_DIR"], sentencepiece_codec.MODEL)
     return sentencepiece_codec.encode(docs, model)
 
