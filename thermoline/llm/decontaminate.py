@@ -15,7 +15,8 @@ Windows that are mostly placeholders prove nothing. Items that have no other
 windows, or fewer words than a window, are searched word for word instead: by
 windows of their plain words, or as a whole if they are shorter. Letter case and
 punctuation around words do not count there. An item of one word is therefore
-found in every text with that word.
+found in every text with that word; such finds are reported, but documents are
+removed only for items of ``LEAST_REMOVING`` words or more.
 
 Only DataFrame functions are used. Null texts count as empty and match nothing.
 Documents without a ``doc_id`` cannot be reported. Repeated rows of documents
@@ -33,6 +34,7 @@ from thermoline.sources.tables import stored
 
 WINDOW = 13
 LEAST_LITERAL = 8  # words of a window that must not be placeholders
+LEAST_REMOVING = 8  # shorter items also stand in texts that have nothing to do with them
 
 # Benchmark windows up to this number are broadcast (about 30 bytes each);
 # more of them are joined by a shuffle.
@@ -152,7 +154,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def keep_clean(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without benchmark items, with all their columns."""
+    """The documents without benchmark items, with all their columns.
+
+    Items of fewer than ``LEAST_REMOVING`` words remove nothing.
+    """
+    benchmark = benchmark.where(F.size(words(F.col("text"))) >= LEAST_REMOVING)
     leaked = stored(find_leaks(documents, benchmark).select("doc_id").distinct(), "leaked-documents")
     suspects, others = split_by_keys(documents, leaked)
     return others.unionByName(suspects.join(leaked, "doc_id", "left_anti").select(*[f"`{c}`" for c in documents.columns]))

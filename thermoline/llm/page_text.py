@@ -15,9 +15,9 @@ page has such an element, lines outside it are no part of the result.
 A block's white space becomes single spaces, a line break counting as white
 space; blocks are joined by line feeds. Null and empty pages give an empty
 text. A page without a usable URL belongs to the host ``""``. Repeated rows
-give repeated results; an identical page under the same path is no partner,
-since the two would delete each other. A page alone on its host keeps all
-its lines. Pages are spread by ranges of host and path, so a site of any size
+give repeated results. Pages with the same lines are no partners, since they would
+delete each other, whatever their paths; neighbouring ones share the partners
+before and behind them. A page alone on its host keeps all its lines. Pages are spread by ranges of host and path, so a site of any size
 is split over tasks; at the edge of a range the partner is the neighbour on
 the other side.
 """
@@ -50,6 +50,20 @@ INLINE = set(
     " strike strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Elements whose end tag may be left out, and the start tags that end them.
+ENDED_BY = {
+    "p": set(
+        "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header"
+        " hr main menu nav ol p pre section table ul".split()
+    ),
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th", "tr", "tbody", "tfoot"},
+    "th": {"td", "th", "tr", "tbody", "tfoot"},
+    "tr": {"tr", "tbody", "tfoot"},
+}
+HOLDERS = {"ul", "ol", "dl", "table"}  # what they hold ends nothing outside
 
 
 class Line(NamedTuple):
@@ -65,7 +79,8 @@ class _Blocks(HTMLParser):
         self.lines: list[Line] = []
         self.parts: list[str] = []
         self.main = 0  # open elements that hold main text
-        self.skipped, self.depth = "", 0  # the element being left out
+        self.skipped = ""  # the element being left out
+        self.inside: list[str] = []  # elements open within it
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -81,11 +96,17 @@ class _Blocks(HTMLParser):
         named = " ".join(value or "" for name, value in attributes if name in ("class", "id", "role"))
         return any(name == "hidden" for name, _ in attributes) or not MARKS.isdisjoint(re.split(r"[\s_-]+", named.lower()))
 
+    def _starts_behind(self, tag: str) -> bool:
+        """Does this start tag end the element being left out?"""
+        if tag in ("article", "body") and not self.main:
+            return True  # a missing end tag must not swallow the page's text
+        return tag in ENDED_BY.get(self.skipped, ()) and HOLDERS.isdisjoint(self.inside)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped:
-            # A missing end tag must not swallow the page's text.
-            if not (tag in ("article", "body") and not self.main):
-                self.depth += tag == self.skipped
+            if not self._starts_behind(tag):
+                if tag == self.skipped or tag not in INLINE | VOID:
+                    self.inside.append(tag)
                 return
             self.skipped = ""
         if tag not in INLINE:
@@ -93,7 +114,7 @@ class _Blocks(HTMLParser):
         elif tag == "br":
             self.parts.append(" ")
         if tag not in VOID and self._left_out(tag, attrs):
-            self.skipped, self.depth = tag, 1
+            self.skipped, self.inside = tag, []
         elif tag in MAIN:
             self.main += 1
 
@@ -102,13 +123,15 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped = ""
-            elif not (tag in MAIN and self.main):
+            if tag in self.inside:
+                while self.inside.pop() != tag:
+                    pass
+                return
+            # The end of an element around it ends it too, if it needs no end tag.
+            around = self.skipped in ENDED_BY and tag not in INLINE | {"p"}
+            if not (tag == self.skipped or around or (tag in MAIN and self.main)):
                 return
-            else:
-                self.skipped = ""
+            self.skipped = ""
         if tag not in INLINE:
             self.end_block()
         if tag in MAIN and self.main:
@@ -190,28 +213,37 @@ class _Page(NamedTuple):
 
 def _partners(page: _Page, *neighbours: _Page | None) -> list[list[Line]]:
     """Lines of the neighbour on the host with the nearest path, or of both."""
-    near = [n for n in neighbours if n and n.host == page.host and (n.path != page.path or n.lines != page.lines)]
+    near = [n for n in neighbours if n and n.host == page.host]
     shared = [len(os.path.commonprefix([n.path, page.path])) for n in near]
     return [n.lines for n, length in zip(near, shared) if length == max(shared)]
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def pages() -> Iterator[_Page | None]:
+    """Texts of sorted pages; those with the same lines are taken together."""
+
+    def alike() -> Iterator[list[_Page]]:
+        group: list[_Page] = []
         for batch in batches:
             for i in range(len(batch)):
                 page_id, url, host, path, html = (column[i].as_py() for column in batch.columns)
-                yield _Page(page_id, url, host, path, page_lines(html))
-        yield None
-
-    before = page = None
-    for after in pages():
-        if page:
+                lines = page_lines(html)
+                if group and (host, lines) != (group[0].host, group[0].lines):
+                    yield group
+                    group = []
+                group.append(_Page(page_id, url, host, path, group[0].lines if group else lines))
+        yield group
+        yield []
+
+    before, pages = None, []
+    for following in alike():
+        after = following[0] if following else None
+        for page in pages:
             text = main_text(page.lines, _partners(page, before, after))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([page.page_id], pa.int64()), pa.array([page.url], pa.string()), pa.array([text], pa.string())],
                 ["page_id", "url", "text"],
             )
-        before, page = page, after
+        before, pages = pages[-1] if pages else None, following
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
