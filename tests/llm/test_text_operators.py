@@ -92,6 +92,21 @@ def test_repeated_passages_are_cut(documents, empty):
     assert substring_dedup.remove_repeats(empty).columns == empty.columns
 
 
+@pytest.mark.parametrize("least_common", [0, 200])
+def test_each_repeated_window_leads_to_an_earlier_holder(documents, monkeypatch, least_common):
+    monkeypatch.setattr(substring_dedup, "LEAST_COMMON", least_common)
+    pairs = substring_dedup.candidate_pairs(documents, bucket_bytes=2000).collect()
+    windows = {i: set() for i in _texts()}
+    for doc_id, text in _texts().items():
+        words = (text or "").split()
+        windows[doc_id] = {tuple(words[i : i + 50]) for i in range(len(words) - 49)}
+    for doc_id, own in windows.items():
+        repeated = {w for w in own if any(w in windows[i] for i in windows if i < doc_id)}
+        held = set().union(*[windows[row["earlier"]] for row in pairs if row["later"] == doc_id])
+        assert repeated <= held
+    assert all(row["earlier"] < row["later"] for row in pairs)
+
+
 def test_near_duplicates_equal_all_pairs(documents, empty):
     found = {row["doc_id"]: row for row in simhash_dedup.find_near_duplicates(documents).collect()}
     prints = {i: simhash_dedup.fingerprint(text) for i, text in _texts().items()}
@@ -242,6 +257,13 @@ def test_toxicity_sees_through_disguise(spark, empty):
     assert toxicity.score(empty, restorer, chances, otherwise).count() == 0
 
 
+def test_short_benchmark_items_remove_no_documents(spark):
+    docs = spark.createDataFrame([(1, "such a text"), (2, "b")], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, "A")], "item_id long, text string")
+    assert [tuple(row) for row in decontaminate.find_leaks(docs, bench).collect()] == [(1, 7, 1)]
+    assert decontaminate.keep_clean(docs, bench).count() == 2
+
+
 def test_page_text(spark):
     article = "<nav>Menu</nav><article><h1>Title &amp; more</h1><p>One\n two<br>three<div class='comments'>Nice!</div><p>End"
     pages = [
@@ -258,6 +280,29 @@ def test_page_text(spark):
     assert page_text.extract_text(df.limit(0)).count() == 0
 
 
+def test_pages_with_the_same_lines_keep_their_text(spark):
+    frame = "<div>Shop of A</div><p>{}</p><p>Call us</p>"
+    texts = {"a/1": "Same", "b/1": "Same", "b/2": "Same", "c/1": "Other"}
+    pages = [(i, f"http://a.example/{path}", frame.format(text)) for i, (path, text) in enumerate(texts.items())]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    found = {row["page_id"]: row["text"] for row in page_text.extract_text(df).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<p class='ad'>Buy now<p>Real text<p>More text", "Real text\nMore text"),
+        ("<ul><li class=ad>Buy<ul><li>now</ul><li>Real text</ul>End", "Real text\nEnd"),
+        ("<ul><li>Real text<li class=ad>Buy now</ul>End", "Real text\nEnd"),
+        ("<table><tr><td class=ad>Buy<td>Real<tr><td>text</table>", "Real\ntext"),
+        ("<div class=ad><p>Buy<div>now</div><p>here</div>Real text", "Real text"),
+    ],
+)
+def test_parts_left_out_end_where_html_ends_them(html, text):
+    assert page_text.main_text(page_text.page_lines(f"<article>{html}</article>"), []) == text
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     rng = random.Random(4)
     for _ in range(200):

@@ -10,6 +10,12 @@ the reference are streamed through its automaton, which gives the longest
 match ending at every word. To know which documents to stream where, hashes
 of all windows of ``min_words`` words are compared first, in buckets of
 bounded size; they only propose pairs, and no shared run can escape them.
+A window's bucket follows from its anchor, a shorter group of its words that
+neighbouring windows mostly share, so a pair of documents is proposed once for
+each stretch that they share and not once for each window. Anchors with very
+many windows, such as those of a line that a third of all documents have, are
+found in a sample and spread over all buckets. Where a window is compared has
+no influence on the result.
 
 Each proposal leads from a document to one earlier holder of the window.
 Within a batch of documents only the earliest holder is sent on, so a window
@@ -28,6 +34,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -35,13 +42,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoline.llm.batches import pieces, prefix_sums, split_words, window_hashes
+from thermoline.llm.batches import mix, pieces, prefix_sums, split_words, window_hashes
 from thermoline.llm.tables import read, split_by_keys
 from thermoline.sources.tables import stored
 
 MIN_WORDS = 50
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 BUCKET_BYTES = 32 << 20  # text whose windows one task compares at a time
+SAMPLE_BYTES = 64 << 20  # text in which anchors with many windows are looked for
+LEAST_COMMON = 200  # windows that such an anchor has in the sample at least
 DOCUMENTS_PER_REFERENCE = 2000  # streamed through one copy of an automaton
 
 _PROPOSALS = "bucket int, ids binary, runs binary, hashes binary, later binary, earlier binary"
@@ -101,11 +110,77 @@ class SuffixAutomaton:
         return found
 
 
-def _proposals(min_words: int, buckets: int):
+class _Windows(NamedTuple):
+    """The windows of one piece of a batch, ordered by hash, then document."""
+
+    hashes: np.ndarray
+    anchors: np.ndarray
+    ids: np.ndarray  # documents they stand in
+
+
+def _anchors(groups: np.ndarray, span: int) -> np.ndarray:
+    """The least of each ``span`` neighbouring group hashes."""
+    least, width = groups, 1
+    while width < span:
+        step = min(width, span - width)
+        least, width = np.minimum(least[: len(least) - step], least[step:]), width + step
+    return least
+
+
+def _windows(batch: pa.RecordBatch, min_words: int) -> Iterator[_Windows]:
+    group = (min_words + 1) // 2
+    all_ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+    for piece in pieces(batch.column("text")):
+        words = split_words(piece)
+        n = len(words.starts) - min_words + 1
+        if n < 1:
+            continue
+        at = np.flatnonzero(words.text[:n] == words.text[min_words - 1 :])
+        sums = prefix_sums(words.data)
+        h = window_hashes(sums, words.starts[at], words.ends[at + min_words - 1])
+        groups = window_hashes(sums, words.starts[: len(words.starts) - group + 1], words.ends[group - 1 :])
+        anchors = _anchors(groups, min_words - group + 1)[at]
+        ids = all_ids[piece.start + words.text[at]]
+        order = np.lexsort((ids, h)) if np.any(ids[1:] < ids[:-1]) else np.argsort(h, kind="stable")
+        yield _Windows(h[order], anchors[order], ids[order])
+
+
+def _heads(h: np.ndarray) -> np.ndarray:
+    """Marks the first of each run of equal hashes."""
+    return np.append(True, h[1:] != h[:-1])[: len(h)]
+
+
+def _count_anchors(min_words: int):
+    """How many different windows each anchor of a piece has."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found in _windows(batch, min_words):
+                anchors, n = np.unique(found.anchors[_heads(found.hashes)], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(n)], ["anchor", "n"])
+
+    return run
+
+
+def _common_anchors(documents: DataFrame, min_words: int, size: int, buckets: int) -> np.ndarray:
+    """Anchors that would fill a good part of a bucket, in ascending order.
+
+    There are never more of them than ``SAMPLE_BYTES / LEAST_COMMON``.
+    """
+    if buckets == 1:
+        return np.zeros(0, np.uint64)
+    sample = documents.sample(min(1.0, SAMPLE_BYTES / size), seed=1)
+    counts = sample.mapInArrow(_count_anchors(min_words), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    limit = max(LEAST_COMMON, min(size, SAMPLE_BYTES) // (32 * buckets))  # a window for about 8 bytes, a quarter of a bucket
+    common = counts.where(F.col("n") > limit).select("anchor").toPandas()["anchor"]
+    return np.sort(common.to_numpy(np.int64).view(np.uint64))
+
+
+def _proposals(min_words: int, buckets: int, common: np.ndarray):
     """Window hashes by bucket, and links between documents of one piece."""
 
-    def packed(h: np.ndarray, ids: np.ndarray, pairs: np.ndarray) -> Iterator[tuple]:
-        bucket = (h >> np.uint64(32)) % np.uint64(buckets)
+    def packed(h: np.ndarray, anchors: np.ndarray, ids: np.ndarray, pairs: np.ndarray) -> Iterator[tuple]:
+        bucket = mix(np.where(np.isin(anchors, common), h, anchors)) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
         for b in np.flatnonzero(np.diff(edges)):
@@ -121,25 +196,12 @@ def _proposals(min_words: int, buckets: int):
             (name, pa.binary()) for name in ("ids", "runs", "hashes", "later", "earlier")
         ])
         for batch in batches:
-            all_ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
-            for piece in pieces(batch.column("text")):
-                words = split_words(piece)
-                n = len(words.starts) - min_words + 1
-                if n < 1:
-                    continue
-                at = np.flatnonzero(words.text[:n] == words.text[min_words - 1 :])
-                h = window_hashes(prefix_sums(words.data), words.starts[at], words.ends[at + min_words - 1])
-                ids = all_ids[piece.start + words.text[at]]
-                if np.any(ids[1:] < ids[:-1]):
-                    order = np.argsort(ids, kind="stable")
-                    ids, h = ids[order], h[order]
-                order = np.argsort(h, kind="stable")
-                ids, h = ids[order], h[order]
-                first = np.append(True, h[1:] != h[:-1])[: len(h)]
+            for h, anchors, ids in _windows(batch, min_words):
+                first = _heads(h)
                 holder = ids[first][np.cumsum(first) - 1]
                 later = ids != holder
                 pairs = np.unique(np.column_stack([ids[later], holder[later]]), axis=0)
-                rows = list(packed(h[first], ids[first], pairs))
+                rows = list(packed(h[first], anchors[first], ids[first], pairs))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema
                 ) if rows else pa.RecordBatch.from_pylist([], schema)
@@ -158,7 +220,7 @@ def _earliest_holders(bucket: pd.DataFrame) -> pd.DataFrame:
     order = np.argsort(ids, kind="stable")
     order = order[np.argsort(h[order], kind="stable")]
     ids, h = ids[order], h[order]
-    first = np.append(True, h[1:] != h[:-1])[: len(h)]
+    first = _heads(h)
     holder = ids[first][np.cumsum(first) - 1] if len(h) else ids
     later = ids != holder
     pairs = np.column_stack([
@@ -176,7 +238,9 @@ def candidate_pairs(documents: DataFrame, min_words: int = MIN_WORDS, bucket_byt
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // bucket_bytes
-    proposals = documents.select("doc_id", "text").mapInArrow(_proposals(min_words, buckets), _PROPOSALS)
+    texts = documents.select("doc_id", "text")
+    common = _common_anchors(texts, min_words, size, buckets)
+    proposals = texts.mapInArrow(_proposals(min_words, buckets, common), _PROPOSALS)
     return proposals.groupBy("bucket").applyInPandas(_earliest_holders, "later long, earlier long").distinct()
 
 
