@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck, duck_rows, folder_of, spark_rows
-from thermoline.operators import fleet, keyed, messages, quality, reports, retention, timelines
+from thermoline.operators import fleet, history, keyed, messages, neighbours, quality, reports, retention, timelines
 from thermoline.plans import jobs
 from thermoline.sources import tables
 
@@ -52,6 +52,8 @@ CASES = [
     ("upsert_changed_hours", jobs.upsert_changed_hours, keyed.UPSERT_CHANGED_HOURS_SQL, None),
     ("compact_readings", jobs.compact_readings, tables.COMPACT_READINGS_SQL, None),
     ("fleet_status", jobs.fleet_status, fleet.FLEET_STATUS_SQL, None),
+    ("neighbour_comparison", jobs.neighbour_comparison, neighbours.NEIGHBOUR_COMPARISON_SQL, None),
+    ("expired_history", jobs.expired_history, history.EXPIRED_HISTORY_SQL, None),
     ("live_band_count_at", jobs.live_band_count_at, retention.LIVE_BAND_COUNT_AT_SQL, "sensor_id"),
     ("band_count_by_cell", jobs.band_count_by_cell, quality.BAND_COUNT_BY_CELL_SQL, None),
 ]

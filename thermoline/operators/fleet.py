@@ -27,6 +27,17 @@ def weighted_median(counts: DataFrame, value: str, name: str) -> DataFrame:
     )
 
 
+def _temperature_counts(readings: DataFrame) -> DataFrame:
+    """``sensor_id``, ``temp`` and ``n``: finite readings, copies once."""
+    finite = readings.where(F.abs("temp") < float("inf")).select(*READING_COLUMNS)
+    return finite.distinct().groupBy("sensor_id", "temp").agg(F.count(F.lit(1)).alias("n"))
+
+
+def typical_temperatures(readings: DataFrame) -> DataFrame:
+    """``sensor_id`` and ``typical``, the median of its finite temperatures."""
+    return weighted_median(_temperature_counts(readings), "temp", "typical").drop("rows")
+
+
 def unusual_readings(readings: DataFrame, factor: float = FACTOR) -> DataFrame:
     """Readings far from what their own sensor usually reports.
 
@@ -38,7 +49,7 @@ def unusual_readings(readings: DataFrame, factor: float = FACTOR) -> DataFrame:
     holds the readings of a sensor.
     """
     finite = readings.where(F.abs("temp") < float("inf")).select(*READING_COLUMNS)
-    counts = finite.distinct().groupBy("sensor_id", "temp").agg(F.count(F.lit(1)).alias("n"))
+    counts = _temperature_counts(readings)
     typical = weighted_median(counts, "temp", "typical")
     distance = F.abs(F.col("temp").cast("double") - F.col("typical"))
     distances = (

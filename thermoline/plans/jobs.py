@@ -24,12 +24,15 @@ from pyspark.sql.types import StructType
 
 from thermoline.operators import (
     archive,
+    archive_use,
     decoders,
     enrich,
     feeds,
     fleet,
+    history,
     keyed,
     messages,
+    neighbours,
     quality,
     reports,
     retention,
@@ -47,6 +50,7 @@ from thermoline.sources.tables import (
     read_path,
     read_readings,
     read_table,
+    stored,
     table_files,
     write_readings_version,
 )
@@ -517,6 +521,24 @@ def sink_archive(spark: SparkSession, folder: str, table: str | None = None) ->
     return read_path(spark, table, ARCHIVE)
 
 
+def archive_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field path of the plant topics' documents, with its types."""
+    return archive_use.profile(sink_archive(spark, folder))
+
+
+def backfill_from_archive(spark: SparkSession, readings: str, archived: DataFrame) -> DataFrame:
+    """Append what the archive has and the table at ``readings`` lacks.
+
+    Returns the repaired table with ``restored``, which is true for the rows
+    added. A second run adds nothing.
+    """
+    before = read_path(spark, readings, READINGS)
+    # Stored first, so that what is appended cannot change what is missing.
+    missing = stored(archive_use.missing_readings(before, archived), "missing-readings")
+    missing.write.options(**WRITE_OPTIONS).mode("append").parquet(readings)
+    return before.withColumn("restored", F.lit(False)).unionByName(missing.withColumn("restored", F.lit(True)))
+
+
 # ---------------------------------------------------------------------------
 # Data quality
 # ---------------------------------------------------------------------------
@@ -602,3 +624,26 @@ def unusual_readings(spark: SparkSession, folder: str) -> DataFrame:
 def fleet_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every known or reporting sensor with its place and latest reading."""
     return fleet.fleet_status(read_table(spark, folder, "sensors"), _readings(spark, folder))
+
+
+def neighbour_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """What each sensor usually reports beside what its neighbours do."""
+    return neighbours.neighbour_comparison(_readings(spark, folder), read_table(spark, folder, "sensors"))
+
+
+# Readings a lifetime older than this go into the history unless another instant is passed.
+HISTORY_AS_OF = datetime(2026, 3, 2, 9, tzinfo=timezone.utc)
+
+
+def expired_history(spark: SparkSession, folder: str, as_of: datetime = HISTORY_AS_OF) -> DataFrame:
+    """Move expired readings into a 30-second history, then late ones too.
+
+    Returns the history after both deliveries. The readings that stay live are
+    written as a new version after each.
+    """
+    root = run_folder(spark, "expired-history")
+    for run, late in (("landed", False), ("buffered", True)):
+        history.move_expired(
+            read_table(spark, folder, f"{run}_readings"), f"{root}/history", f"{root}/live-{run}", run, as_of, late=late
+        )
+    return history.read_history(spark, f"{root}/history")
