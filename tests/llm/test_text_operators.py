@@ -61,8 +61,13 @@ def _model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], sentencepiece_codec.MODEL)
 
 
-def test_byte_repeats_equal_brute_force(documents, empty):
-    found = {row["doc_id"]: row for row in byte_repeats.summarise(documents).collect()}
+@pytest.mark.parametrize("sizes", [
+    {},
+    {"bucket_bytes": 5_000, "part_bytes": 3_000},  # long texts in parts, many buckets
+    {"bucket_bytes": 5_000, "common_runs": 1},  # anchors with several runs: windows one by one
+])
+def test_byte_repeats_equal_brute_force(documents, empty, sizes):
+    found = {row["doc_id"]: row for row in byte_repeats.summarise(documents, **sizes).collect()}
     seen: set[bytes] = set()
     for doc_id, text in sorted(_texts().items()):
         data = (text or "").encode()

@@ -107,3 +107,17 @@ def prefix_sums(data: np.ndarray) -> np.ndarray:
 def window_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the windows ``data[start:end]`` of one piece."""
     return mix((sums[ends] - sums[starts]) * _power("down", len(sums))[starts])
+
+
+def planes(values: np.ndarray) -> bytes:
+    """Numbers as bytes: the lowest byte of each, then the next, and so on.
+
+    Sorted ids and small counts differ in few of these, so the shuffle
+    compresses the rest to almost nothing.
+    """
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()

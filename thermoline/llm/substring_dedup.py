@@ -42,7 +42,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoline.llm.batches import mix, pieces, prefix_sums, split_words, window_hashes
+from thermoline.llm.batches import from_planes, mix, pieces, planes, prefix_sums, split_words, window_hashes
 from thermoline.llm.tables import read, split_by_keys
 from thermoline.sources.tables import stored
 
@@ -176,20 +176,6 @@ def _common_anchors(documents: DataFrame, min_words: int, size: int, buckets: in
     return np.sort(common.to_numpy(np.int64).view(np.uint64))
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Numbers as bytes: the lowest byte of each, then the next, and so on.
-
-    Sorted ids and small counts differ in few of these, so the shuffle
-    compresses the rest to almost nothing.
-    """
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-
-
-def _from_planes(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
 def _proposals(min_words: int, buckets: int, common: np.ndarray):
     """Window hashes by bucket, and links between documents of one piece."""
 
@@ -201,7 +187,7 @@ def _proposals(min_words: int, buckets: int, common: np.ndarray):
             rows = order[edges[b] : edges[b + 1]]
             rows = rows[np.argsort(ids[rows], kind="stable")]
             held, runs = np.unique(ids[rows], return_counts=True)
-            yield int(b), _planes(held), _planes(runs.astype(np.uint32)), h[rows].tobytes(), b"", b""
+            yield int(b), planes(held), planes(runs.astype(np.uint32)), h[rows].tobytes(), b"", b""
         if len(pairs):
             yield int(pairs[0, 0] % buckets), b"", b"", b"", pairs[:, 0].tobytes(), pairs[:, 1].tobytes()
 
@@ -230,7 +216,7 @@ def _earliest_holders(bucket: pd.DataFrame) -> pd.DataFrame:
         return np.frombuffer(b"".join(bucket[column]), kind)
 
     held, runs = (
-        np.concatenate([_from_planes(data, kind) for data in bucket[column]])
+        np.concatenate([from_planes(data, kind) for data in bucket[column]])
         for column, kind in (("ids", np.int64), ("runs", np.uint32))
     )
     ids = np.repeat(held, runs)
