@@ -9,8 +9,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -82,6 +84,26 @@ def test_byte_repeats_equal_brute_force(documents, empty, sizes):
     assert byte_repeats.summarise(empty).count() == 0
 
 
+def test_byte_repeats_need_little_memory_for_a_full_bucket():
+    letters = np.random.default_rng(1)
+    batches = (
+        pa.RecordBatch.from_pydict({
+            "doc_id": range(i, i + 500), "text": [letters.integers(97, 123, 4096, np.uint8).tobytes().decode() for _ in range(500)]
+        })
+        for i in range(0, byte_repeats.BUCKET_BYTES // 4096, 500)
+    )
+    tracemalloc.start()
+    try:
+        sent = list(byte_repeats._send(1, byte_repeats.PART_BYTES, byte_repeats.COMMON_RUNS)(batches))
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+        bucket = pa.Table.from_batches(sent).to_pandas()
+        tracemalloc.reset_peak()
+        assert len(byte_repeats._compare(bucket)) == 0
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_repeated_passages_are_cut(documents, empty):
     kept = {row["doc_id"]: row for row in substring_dedup.remove_repeats(documents).collect()}
     seen: set[tuple] = set()

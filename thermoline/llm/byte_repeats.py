@@ -49,8 +49,8 @@ WINDOW = 100
 SHORT = 32  # bytes of the strings that anchors are chosen from
 ANCHORS = WINDOW - SHORT + 1
 SIDE = (WINDOW - SHORT) // 2  # every window has so many bytes on one side of its anchor
-BUCKET_BYTES = 32 << 20  # text whose runs one task compares at a time
-PART_BYTES = 1 << 20  # text hashed at a time
+BUCKET_BYTES = 16 << 20  # text whose runs one task compares at a time
+PART_BYTES = 1 << 18  # text hashed at a time
 SETTLED_RUNS = 250_000  # compared within a task before they are sent
 COMMON_RUNS = 64  # different runs of one anchor among these, beyond which windows are compared singly
 
