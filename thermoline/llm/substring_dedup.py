@@ -209,17 +209,19 @@ def _proposals(min_words: int, buckets: int, common: np.ndarray):
     return run
 
 
+def _compare(bucket: pd.DataFrame) -> pd.DataFrame:
+    """Links that the packed windows of a bucket give."""
+    plain = {c: [from_planes(data, kind).tobytes() for data in bucket[c]] for c, kind in (("ids", np.int64), ("runs", np.uint32))}
+    return _earliest_holders(bucket.assign(**plain))
+
+
 def _earliest_holders(bucket: pd.DataFrame) -> pd.DataFrame:
     """Pairs (later document, earliest document) that share a window."""
 
     def joined(column: str, kind) -> np.ndarray:
         return np.frombuffer(b"".join(bucket[column]), kind)
 
-    held, runs = (
-        np.concatenate([from_planes(data, kind) for data in bucket[column]])
-        for column, kind in (("ids", np.int64), ("runs", np.uint32))
-    )
-    ids = np.repeat(held, runs)
+    ids = np.repeat(joined("ids", np.int64), joined("runs", np.uint32))
     h = joined("hashes", np.uint64)
     order = np.argsort(ids, kind="stable")
     order = order[np.argsort(h[order], kind="stable")]
@@ -245,7 +247,7 @@ def candidate_pairs(documents: DataFrame, min_words: int = MIN_WORDS, bucket_byt
     texts = documents.select("doc_id", "text")
     common = _common_anchors(texts, min_words, size, buckets)
     proposals = texts.mapInArrow(_proposals(min_words, buckets, common), _PROPOSALS)
-    return proposals.groupBy("bucket").applyInPandas(_earliest_holders, "later long, earlier long").distinct()
+    return proposals.groupBy("bucket").applyInPandas(_compare, "later long, earlier long").distinct()
 
 
 def _version(text: bytes) -> int:
