@@ -192,6 +192,29 @@ def test_standing_ticks_over_idle_gaps(spark):
     assert len(maxima) == 15 + 1
 
 
+@pytest.mark.parametrize("report", [retention.standing_max])
+def test_standing_reports_take_more_tasks_for_more_readings(spark, monkeypatch, report):
+    monkeypatch.setattr(retention, "TASK_READINGS", 10)
+    temps = [80.0, None, float("nan"), 60.0, 95.0]
+    rows = [(i % 3, _at(7 * i), str(i), temps[i % 5]) for i in range(60)]
+    df = spark.createDataFrame(rows, READING)
+    ticks = retention.plan_ticks(df, ttl=timedelta(seconds=203))  # live for several blocks of ticks
+    found = report(df, ticks)
+    assert found.rdd.getNumPartitions() == 7
+    want = {}
+    for k in range(ticks.last + 1):
+        for sensor, ts, _, temp in rows:
+            if _at(1 + 4 * k - 203) < ts <= _at(1 + 4 * k):
+                want.setdefault((_at(1 + 4 * k).replace(tzinfo=None), sensor), []).append(temp)
+    if report is retention.standing_max:
+        rank = lambda t: (t is not None, t != t, t or 0)
+        want = {key: str(max(live, key=rank)) for key, live in want.items()}
+    else:
+        counts = {key: sum(t is not None and 70 < t < 100 for t in live) for key, live in want.items()}
+        want = {key: str(n) for key, n in counts.items() if n}
+    assert {(r[0], r[1]): str(r[2]) for r in found.collect()} == want
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], READING)
     from thermoline.operators import reports

@@ -11,13 +11,14 @@ each reading is assigned the contiguous range of ticks ``[k_lo, k_hi]`` in
 which it is live. Readings with the same range are interchangeable, so they
 are first aggregated per ``(sensor, k_lo, k_hi)``; only those partial
 aggregates are then spread over their ticks (``ttl / period`` of them) and
-combined per ``(tick, sensor)``. The table is scanned once, the spread
+combined per ``(tick, sensor)``, a block of ticks in one row. The spread
 happens after the data has shrunk to at most one row per sensor and tick,
 and the spread rows are combined where they are made, without a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -34,6 +35,8 @@ from thermoline.sources.tables import HOUR, read_readings, write_readings_versio
 DEFAULT_TTL = timedelta(seconds=60)
 TICK_PERIOD = timedelta(seconds=4)
 TICK_OFFSET = timedelta(seconds=1)
+BLOCK = 16  # ticks of a sensor that are combined in one row
+TASK_READINGS = 250_000  # whose ticks one task combines at most, on average
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -143,6 +146,7 @@ class Ticks:
     period: int
     last: int
     ttl: int
+    readings: int = 0  # in the table that they were planned for
 
     def instant(self, k: Column) -> Column:
         return F.timestamp_micros(F.lit(self.first) + k * F.lit(self.period))
@@ -160,13 +164,15 @@ def plan_ticks(
     if p <= 0 or span_micros(ttl) < 0:
         raise ValueError("the tick period must be positive and the retention time not negative")
     row = readings.agg(
-        F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")
+        F.min(F.unix_micros("ts")).alias("lo"),
+        F.max(F.unix_micros("ts")).alias("hi"),
+        F.count(F.lit(1)).alias("n"),
     ).first()
     if row is None or row["lo"] is None:
         return None
     first = row["lo"] + span_micros(offset)
     last = max(0, -((first - row["hi"]) // p))
-    return Ticks(first=first, period=p, last=last, ttl=span_micros(ttl))
+    return Ticks(first=first, period=p, last=last, ttl=span_micros(ttl), readings=row["n"])
 
 
 def _ceil_div(value: Column, divisor: int) -> Column:
@@ -206,6 +212,37 @@ def _spread_by_sensor(panes: DataFrame) -> DataFrame:
     return _spread(panes.repartition("sensor_id"))
 
 
+def _per_tick(panes: DataFrame, ticks: Ticks, value: str, combine: Callable[[Column], Column]) -> DataFrame:
+    """``sensor_id, k`` and the combined ``value`` of the panes live at tick ``k``.
+
+    After pre-aggregation a sensor has at most one pane per tick however
+    many readings it sends, so hashing the panes by sensor cannot skew.
+    The aggregate that follows then needs no shuffle of its own: only the
+    panes cross the network, not their copies. It keeps one row for each
+    sensor and ``BLOCK`` ticks, with a value for each tick, since a row for
+    every tick would need several times the memory. These rows are much
+    larger than the shuffled panes, so on larger tables the number of tasks
+    follows from the number of readings, not from the bytes shuffled.
+    """
+    tasks = 1 + ticks.readings // TASK_READINGS
+    by_sensor = panes.repartition(tasks, "sensor_id") if tasks > 1 else panes.repartition("sensor_id")
+    blocks = by_sensor.withColumn(
+        "block", F.explode(F.sequence(floor_div(F.col("k_lo"), BLOCK), floor_div(F.col("k_hi"), BLOCK)))
+    )
+    live = [(F.col("block") * BLOCK + i).between(F.col("k_lo"), F.col("k_hi")) for i in range(BLOCK)]
+    combined = blocks.groupBy("sensor_id", "block").agg(
+        # Bit i is set if any pane is live at tick i, whatever its value.
+        F.bit_or(sum((F.when(here, 1 << i).otherwise(0) for i, here in enumerate(live)), F.lit(0))).alias("ticks"),
+        *[combine(F.when(here, F.col(value))).alias(f"v{i}") for i, here in enumerate(live)],
+    )
+    spread = combined.select(
+        "sensor_id", "block", "ticks", F.posexplode(F.array(*[f"v{i}" for i in range(BLOCK)])).alias("i", value)
+    )
+    return spread.where(F.getbit("ticks", F.col("i")) == 1).select(
+        "sensor_id", (F.col("block") * BLOCK + F.col("i")).alias("k"), value
+    )
+
+
 def standing_band_count(
     readings: DataFrame, ticks: Ticks, lo: float = 70.0, hi: float = 100.0
 ) -> DataFrame:
@@ -226,9 +263,7 @@ def standing_max(readings: DataFrame, ticks: Ticks) -> DataFrame:
         .groupBy("sensor_id", "k_lo", "k_hi")
         .agg(F.max("temp").alias("max_temp"))
     )
-    per_tick = _spread_by_sensor(panes).groupBy("sensor_id", "k").agg(
-        F.max("max_temp").alias("max_temp")
-    )
+    per_tick = _per_tick(panes, ticks, "max_temp", F.max)
     return per_tick.select(ticks.instant(F.col("k")).alias("as_of"), "sensor_id", "max_temp")
 
 
