@@ -192,7 +192,7 @@ def test_standing_ticks_over_idle_gaps(spark):
     assert len(maxima) == 15 + 1
 
 
-@pytest.mark.parametrize("report", [retention.standing_max])
+@pytest.mark.parametrize("report", [retention.standing_max, retention.standing_band_count])
 def test_standing_reports_take_more_tasks_for_more_readings(spark, monkeypatch, report):
     monkeypatch.setattr(retention, "TASK_READINGS", 10)
     temps = [80.0, None, float("nan"), 60.0, 95.0]

@@ -201,17 +201,6 @@ def _spread(panes: DataFrame) -> DataFrame:
     return panes.withColumn("k", F.explode(F.sequence("k_lo", "k_hi"))).drop("k_lo", "k_hi")
 
 
-def _spread_by_sensor(panes: DataFrame) -> DataFrame:
-    """Spread per-sensor panes over their ticks, co-located by sensor.
-
-    After pre-aggregation a sensor has at most one pane per tick however
-    many readings it sends, so hashing the panes by sensor cannot skew.
-    The per-tick aggregate that follows then needs no shuffle of its own:
-    only the panes cross the network, not their ``ttl / period`` copies.
-    """
-    return _spread(panes.repartition("sensor_id"))
-
-
 def _per_tick(panes: DataFrame, ticks: Ticks, value: str, combine: Callable[[Column], Column]) -> DataFrame:
     """``sensor_id, k`` and the combined ``value`` of the panes live at tick ``k``.
 
@@ -252,7 +241,7 @@ def standing_band_count(
         .groupBy("sensor_id", "k_lo", "k_hi")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    per_tick = _spread_by_sensor(panes).groupBy("sensor_id", "k").agg(F.sum("n").alias("n"))
+    per_tick = _per_tick(panes, ticks, "n", F.sum)
     return per_tick.select(ticks.instant(F.col("k")).alias("as_of"), "sensor_id", "n")
 
 
